@@ -41,9 +41,10 @@ def confusion_matrix(scored: DataFrame, label: str = "label", prediction: str =
     counts = scored.agg(*_cells(label, prediction))
     return counts.select(F.explode(F.array(
         F.struct(F.lit(0).alias("actual"), F.lit(0).alias("predicted"), F.col("tn").alias("rows")),
-        F.struct(F.lit(0), F.lit(1), F.col("fp")),
-        F.struct(F.lit(1), F.lit(0), F.col("fn")),
-        F.struct(F.lit(1), F.lit(1), F.col("tp")))).alias("c")).select("c.*")
+        F.struct(F.lit(0).alias("actual"), F.lit(1).alias("predicted"), F.col("fp").alias("rows")),
+        F.struct(F.lit(1).alias("actual"), F.lit(0).alias("predicted"), F.col("fn").alias("rows")),
+        F.struct(F.lit(1).alias("actual"), F.lit(1).alias("predicted"), F.col("tp").alias("rows")),
+    )).alias("c")).select("c.*")
 
 
 def classification_report(scored: DataFrame, label: str = "label",
@@ -98,7 +99,7 @@ def prediction_distribution(scored: DataFrame, model: str = "model",
                                     F.count_if(F.col(prediction) == 1).alias("n1"))
     return agg.select(model, F.explode(F.array(
         F.struct(F.lit(0).alias("prediction"), F.col("n0").alias("rows")),
-        F.struct(F.lit(1), F.col("n1")))).alias("p")).select(model, "p.*")
+        F.struct(F.lit(1).alias("prediction"), F.col("n1").alias("rows")))).alias("p")).select(model, "p.*")
 
 
 def _score_steps(scored: DataFrame, score: str, label: str, buckets: int) -> DataFrame:
