@@ -20,10 +20,15 @@ EIGHTY_TEN_TEN = (("test", 0.1), ("validation", 0.1))
 
 
 def _ordered(df: DataFrame, strata, values, seed: int, buckets: int) -> DataFrame:
+    """Position rows within strata by (seeded hash, values). Buckets are the top
+    bits of the hash, so they follow the hash order and the positions do not
+    depend on how many buckets are used."""
+    bits = max(1, (buckets - 1).bit_length())
     h = seeded_hash(seed, values)
+    bucket = (F.shiftright(F.col("_h"), 64 - bits) + F.lit(1 << (bits - 1))).cast("int")
     return positions(df.withColumn("_h", h), strata,
                      [F.col("_h")] + [F.col(c).asc_nulls_first() for c in values],
-                     F.pmod(F.col("_h"), F.lit(buckets)).cast("int"), "_pos", buckets).drop("_h")
+                     bucket, "_pos", 1 << bits).drop("_h")
 
 
 def assign_splits(df: DataFrame, cuts=SIXTY_TWENTY_TWENTY, rest: str = "train",

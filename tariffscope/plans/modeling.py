@@ -11,6 +11,18 @@ from tariffscope.operators import metrics, splits
 from tariffscope.operators import models as ml
 from tariffscope.operators.behavior import FEATURES, clean_for_models, with_usage_total
 from tariffscope.plans.behavior import clean_split, load_behavior
+from tariffscope.session import shared_dir
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+
+    Model fitting runs many jobs over the same split; checkpointing once keeps
+    each job's plan a plain scan instead of re-deriving the split (and survives
+    the loss of executors, unlike an in-memory copy).
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
 
 SCORE_COLUMNS = ["model", "accuracy", "precision", "recall", "f1", "majority_share"]
 
@@ -27,8 +39,8 @@ SINGLE_FAMILY = {
 # Compact tuning grids per family for model selection (C for linear families).
 SELECTION_GRIDS = {
     "decision_tree": {"maxDepth": [4, 8], "minInstancesPerNode": [2]},
-    "random_forest": {"numTrees": [100], "maxDepth": [10, 20]},
-    "gradient_boosting": {"maxIter": [100], "stepSize": [0.05, 0.1], "maxDepth": [3]},
+    "random_forest": {"numTrees": [50], "maxDepth": [10, 20]},
+    "gradient_boosting": {"maxIter": [30], "stepSize": [0.1, 0.3], "maxDepth": [3]},
     "logistic_regression": {"C": [0.5, 2.0]},
     "linear_svm": {"C": [0.5, 2.0]},
 }
@@ -39,7 +51,7 @@ def training_frames(spark: SparkSession, data_dir: str, seed: int = 42):
     because every candidate fit scans it."""
     split = ml.as_training(clean_split(spark, data_dir, seed))
     weights = splits.balanced_weights(split.where(F.col("split") == "train"))
-    split = splits.with_weights(split, weights)
+    split = materialize(splits.with_weights(split, weights))
     train = split.where(F.col("split") == "train").persist()
     return split, train
 
@@ -122,18 +134,19 @@ def grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tune(train: DataFrame, family: str, folds: int = 3):
+    """Best refitted pipeline of ``family`` by cross-validated positive-class F1.
+
+    For linear families the C grid becomes a regParam grid scaled by the size of
+    a fold's training part, ``regParam = 1 / (C * n * (folds - 1) / folds)``.
+    """
     grid = dict(SELECTION_GRIDS[family])
     if family in ml.LINEAR_FAMILIES:
-        n = train.count()
-        best, best_f1 = None, -1.0
-        for c in grid["C"]:
-            spec = ml.ModelSpec(family, C=c, balanced=True)
-            fitted, rows = ml.grid_search(train, spec, {"maxIter": [100]}, FEATURES, folds,
-                                          n_weight=n)
-            if rows[0][-1] > best_f1:
-                best, best_f1 = fitted.bestModel, rows[0][-1]
-        return best
-    fitted, _ = ml.grid_search(train, ml.ModelSpec(family), grid, FEATURES, folds)
+        n = train.count() * (folds - 1) / folds
+        grid = {"regParam": [1.0 / (c * n) for c in grid.pop("C")]}
+        spec = ml.ModelSpec(family, balanced=True)
+    else:
+        spec = ml.ModelSpec(family)
+    fitted, _ = ml.grid_search(train, spec, grid, FEATURES, folds)
     return fitted.bestModel
 
 
@@ -176,7 +189,7 @@ def premium_classifier_notebook(spark: SparkSession, data_dir: str) -> DataFrame
     zf = [f"z_{c}" for c in FEATURES]
     data = ml.as_training(z)
     weights = splits.balanced_weights(data.where(F.col("split") == "train"))
-    data = splits.with_weights(data, weights)
+    data = materialize(splits.with_weights(data, weights))
     train = data.where(F.col("split") == "train").persist()
     n = train.count()
     scored = []
@@ -208,7 +221,7 @@ def baseline_frames(spark: SparkSession, data_dir: str):
                              required=["minutes", "messages", "mb_used", "is_ultra"])
     data = splits.assign_splits(with_usage_total(clean), splits.EIGHTY_TWENTY)
     z = splits.standardize(data, data.where(F.col("split") == "train"), BASELINE_FEATURES)
-    return ml.as_training(z)
+    return materialize(ml.as_training(z))
 
 
 def baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,7 +239,7 @@ def baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_premium_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline tree, forest and logistic models: test accuracy, F1 and ROC area."""
-    scored = baseline_scores(spark, data_dir).persist()
+    scored = materialize(baseline_scores(spark, data_dir))
     card = metrics.model_scorecard(scored, digits=None).select("model", "accuracy", "f1")
     aucs = reduce(DataFrame.unionByName, [
         metrics.roc_auc(scored.where(F.col("model") == f)).select(F.lit(f).alias("model"), "auc")
