@@ -41,15 +41,17 @@ def histogram(df: DataFrame, value: str, by: str = "plan", bins: int = 30) -> Da
     k = F.when(lo + k * width > F.col("v"), k - 1).otherwise(k)
     k = F.when((k < bins - 1) & (lo + (k + 1) * width <= F.col("v")), k + 1).otherwise(k)
     k = F.when(hi == lo, F.lit(0)).otherwise(k)
-    counts = (vals.select(F.col(by), k.alias("bin"))
-              .groupBy(by, "bin").agg(F.count(F.lit(1)).alias("rows")))
-    grid = (vals.select(by).distinct()
-            .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))))
-    return (grid.join(counts, [by, "bin"], "left")
-            .select(F.col(by), F.col("bin").cast("int").alias("bin"),
-                    (lo + F.col("bin") * width).alias("bin_start"),
-                    (lo + (F.col("bin") + 1) * width).alias("bin_end"),
-                    F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")))
+    # One pass: every group keeps a fixed array of bin counts, so empty bins come
+    # out as zeros without a grid join.
+    binned = vals.select(F.col(by), k.alias("bin"))
+    counts = binned.groupBy(by).agg(
+        F.array(*[F.count_if(F.col("bin") == b) for b in range(bins)]).alias("counts"))
+    exploded = counts.select(F.col(by), F.posexplode("counts").alias("bin", "rows"))
+    return exploded.select(
+        F.col(by), F.col("bin").cast("int").alias("bin"),
+        (lo + F.col("bin") * width).alias("bin_start"),
+        (lo + (F.col("bin") + 1) * width).alias("bin_end"),
+        F.col("rows").cast("bigint").alias("rows"))
 
 
 def density_curve(df: DataFrame, value: str, by: str = "plan", points: int = 200) -> DataFrame:
