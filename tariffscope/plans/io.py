@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tariffscope.functions.dates import DATE_TEXT_PATTERN
 from tariffscope.operators.behavior import BEHAVIOR_TYPES
 from tariffscope.operators.ordering import assign_row_ids
+from tariffscope.session import scratch_path
 from tariffscope.sources import catalog
 from tariffscope.sources.files import read_csv
 from tariffscope.sources.first_available import catalog_source, file_source, load_first_available
@@ -57,7 +58,8 @@ def append_behavior_rerun(spark: SparkSession, data_dir: str, database: str = "t
                           table: str = "users_behavior_loads") -> DataFrame:
     """Create an empty typed table, append the behaviour snapshot to it twice (as a
     rerun of the loader does) and read the table back."""
-    name = catalog.create_table(spark, database, table, BEHAVIOR_TYPES)
+    name = catalog.create_table(spark, database, table, BEHAVIOR_TYPES,
+                                scratch_path(spark, f"{database}.{table}"))
     rows = read_table(spark, data_dir, "users_behavior")
     catalog.append_rows(rows, name)
     catalog.append_rows(rows, name)
@@ -75,7 +77,8 @@ def load_behavior_export(spark: SparkSession, csv_path: str, database: str = "ta
     typed = {c: t for c, t in BEHAVIOR_TYPES.items() if c != "user_id"}
     raw = read_csv(spark, csv_path, typed, required=list(typed))
     numbered = assign_row_ids(raw, "user_id")
-    name = catalog.create_table(spark, database, table, BEHAVIOR_TYPES)
+    name = catalog.create_table(spark, database, table, BEHAVIOR_TYPES,
+                                scratch_path(spark, f"{database}.{table}"))
     catalog.append_rows(numbered, name)
     return spark.table(name)
 
@@ -177,7 +180,8 @@ def sql_analysis(spark: SparkSession, data_dir: str, database: str = "tariffscop
     from tariffscope.operators import distributions, hypothesis
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for name in BILLING_TABLES:
-        catalog.replace_table(read_table(spark, data_dir, name), f"`{database}`.`{name}`")
+        catalog.replace_table(read_table(spark, data_dir, name), f"`{database}`.`{name}`",
+                              scratch_path(spark, f"{database}.{name}"))
     shapes = catalog.table_shapes({n: spark.table(f"`{database}`.`{n}`") for n in BILLING_TABLES})
     billed = spark.sql(billing_sql(database))
     billed.createOrReplaceTempView("billed_user_months")

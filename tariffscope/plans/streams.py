@@ -38,6 +38,7 @@ def stream_calls_ingest(spark: SparkSession, data_dir: str, table: str = "tariff
     su.use_disk_backed_state(spark)
     checkpoint = checkpoint or scratch_path(spark, "calls_ingest_checkpoint")
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    query = su.run_calls_ingest(_stream_table(spark, data_dir, "calls"), table, checkpoint)
+    query = su.run_calls_ingest(_stream_table(spark, data_dir, "calls"), table, checkpoint,
+                                location=scratch_path(spark, table))
     query.awaitTermination()
     return spark.table(table)

@@ -13,14 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def create_table(spark: SparkSession, database: str, name: str, schema: dict[str, str]) -> str:
+def create_table(spark: SparkSession, database: str, name: str, schema: dict[str, str],
+                 location: str | None = None) -> str:
     """Create ``database`` if absent, drop ``database.name`` if present and create it
-    empty with the declared column types (Parquet). Returns the qualified name."""
+    empty with the declared column types (Parquet). Returns the qualified name.
+
+    With ``location`` the table's files live there (an external table); use a
+    fresh location per load when the catalog does not outlive the session.
+    """
     qualified = f"`{database}`.`{name}`"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
     cols = ", ".join(f"`{c}` {t}" for c, t in schema.items())
-    spark.sql(f"CREATE TABLE {qualified} ({cols}) USING parquet")
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE TABLE {qualified} ({cols}) USING parquet{where}")
     return qualified
 
 
@@ -37,9 +43,13 @@ def append_rows(df: DataFrame, table: str) -> None:
     df.select(*cols).write.insertInto(table)
 
 
-def replace_table(df: DataFrame, table: str) -> None:
-    """Create or replace a catalog table with ``df``'s rows and schema."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(table)
+def replace_table(df: DataFrame, table: str, location: str | None = None) -> None:
+    """Create or replace a catalog table with ``df``'s rows and schema (files at
+    ``location`` when given)."""
+    writer = df.write.mode("overwrite").format("parquet")
+    if location:
+        writer = writer.option("path", location)
+    writer.saveAsTable(table)
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:

@@ -76,10 +76,14 @@ def dedupe_calls(calls: DataFrame) -> DataFrame:
 
 
 def run_calls_ingest(calls: DataFrame, table: str, checkpoint: str,
-                     available_now: bool = True, processing_time: str | None = None):
-    """Append each id's first record to catalog table ``table`` (exactly once per file)."""
+                     available_now: bool = True, processing_time: str | None = None,
+                     location: str | None = None):
+    """Append each id's first record to catalog table ``table`` (exactly once per file);
+    with ``location`` the table's files live there."""
     writer = (dedupe_calls(calls).writeStream.outputMode("append").format("parquet")
               .option("checkpointLocation", checkpoint))
+    if location:
+        writer = writer.option("path", location)
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=processing_time or "1 minute")
     return writer.toTable(table)
