@@ -24,8 +24,10 @@ def user_activity(behavior: DataFrame) -> DataFrame:
 def churn_by_plan(activity: DataFrame, digits: int = 4) -> DataFrame:
     """Per label: distinct subscribers, inactive pairs, churn rate (half up to
     ``digits`` places) and retention = 1 - the rounded churn rate."""
+    # Activity rows are unique per (user_id, is_ultra), so within one label the
+    # distinct subscriber count is the row count (no distinct aggregation needed).
     per_label = activity.groupBy("is_ultra").agg(
-        F.count_distinct("user_id").alias("total_users"),
+        F.count(F.lit(1)).alias("total_users"),
         F.count(F.when(F.col("last_activity") == 0, F.lit(1))).alias("churned_users"))
     rate = round_half_up(F.try_divide(F.col("churned_users").cast("double"),
                                       F.col("total_users").cast("double")), digits)

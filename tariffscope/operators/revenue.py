@@ -89,9 +89,12 @@ def revenue_by_month(billed: DataFrame) -> DataFrame:
 
 
 def user_revenue_totals(billed: DataFrame) -> DataFrame:
-    """Per subscriber: plan, city, months billed, lifetime and mean monthly revenue."""
-    return (billed.groupBy("user_id").agg(
-        F.any_value("plan").alias("plan"), F.any_value("city").alias("city"),
+    """Per subscriber: plan, city, months billed, lifetime and mean monthly revenue.
+
+    Plan and city depend on the subscriber alone, so they join the grouping key;
+    that keeps the aggregation hash-based (no text in aggregation buffers).
+    """
+    return (billed.groupBy("user_id", "plan", "city").agg(
         F.count(F.lit(1)).alias("months_billed"),
         exact_sum("monthly_revenue").alias("total_revenue"))
         .withColumn("mean_revenue", F.col("total_revenue") / F.col("months_billed")))
