@@ -13,15 +13,25 @@ from tariffscope.operators.behavior import FEATURES, clean_for_models, with_usag
 from tariffscope.plans.behavior import clean_split, load_behavior
 from tariffscope.session import shared_dir
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+ROWS_PER_PARTITION = 500_000
 
-    Model fitting runs many jobs over the same split; checkpointing once keeps
-    each job's plan a plain scan instead of re-deriving the split (and survives
-    the loss of executors, unlike an in-memory copy).
+
+def materialize(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the copy,
+    in partitions of about ``rows_per_partition`` rows.
+
+    Model fitting runs hundreds of small jobs over the same rows; checkpointing
+    once keeps each job's plan a plain scan instead of re-deriving the split
+    (and survives the loss of executors, unlike an in-memory copy). Iterative
+    solvers pay per task, so small tables are packed into few partitions while
+    large ones keep one partition per ``rows_per_partition`` rows.
     """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    stored = df.checkpoint(eager=True)
+    wanted = max(1, -(-stored.count() // rows_per_partition))
+    if wanted < stored.rdd.getNumPartitions():
+        stored = stored.coalesce(wanted)
+    return stored
 
 
 SCORE_COLUMNS = ["model", "accuracy", "precision", "recall", "f1", "majority_share"]
@@ -125,7 +135,7 @@ def grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random-forest grid (200/400 trees x depth 10/20/unlimited) by five-fold
     positive-class F1; the best candidate is refitted on all training rows."""
     _, train = training_frames(spark, data_dir)
-    folded = splits.assign_folds(train, 5).persist()
+    folded = materialize(splits.assign_folds(train, 5)).persist()
     grid = {"numTrees": [200, 400], "maxDepth": [10, 20, ml.UNLIMITED_DEPTH]}
     fitted, rows = ml.grid_search(folded, ml.ModelSpec("random_forest"), grid, FEATURES)
     best = max(range(len(rows)), key=lambda i: rows[i][-1])
@@ -154,7 +164,7 @@ def premium_plan_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune five families by cross-validated positive-class F1, pick the best on
     validation F1 (rounded to three places), and score the winner on test."""
     split, train = training_frames(spark, data_dir)
-    folded = splits.assign_folds(train, 3).persist()
+    folded = materialize(splits.assign_folds(train, 3)).persist()
     models = {f: _tune(folded, f) for f in ml.FAMILIES}
     validation = split.where(F.col("split") == "validation")
     test = split.where(F.col("split") == "test")
