@@ -123,3 +123,17 @@ def usage_by_plan_month(billed: DataFrame) -> DataFrame:
                 F.avg("total_minutes").alias("avg_minutes"),
                 F.avg("messages_sent").alias("avg_messages"),
                 F.avg("data_volume_mb").alias("avg_data_mb")))
+
+
+def revenue_by_city(billed: DataFrame) -> DataFrame:
+    """Per (plan, city as stored, NULL its own group): billed subscribers,
+    subscriber-months, total revenue, mean revenue per subscriber-month and
+    revenue per subscriber, for regional pricing."""
+    kept = billed.where(F.col("plan").isNotNull())
+    return (kept.groupBy("plan", "city").agg(
+        F.count_distinct("user_id").alias("subscribers"),
+        F.count(F.lit(1)).alias("user_months"),
+        exact_sum("monthly_revenue").alias("total_revenue"))
+        .select("plan", "city", "subscribers", "user_months", "total_revenue",
+                (F.col("total_revenue") / F.col("user_months")).alias("mean_revenue"),
+                (F.col("total_revenue") / F.col("subscribers")).alias("revenue_per_subscriber")))

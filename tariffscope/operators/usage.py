@@ -135,8 +135,12 @@ def monthly_rollup(df: DataFrame, date_col: str, value: str | None, agg: str = "
     """Any named aggregate (``sum``, ``count``, ``avg``, ``min``, ``max``) of ``value``
     by ``key`` and month of ``date_col``; rows with a NULL key are dropped."""
     fn = {"sum": F.sum, "count": F.count, "avg": F.avg, "min": F.min, "max": F.max}[agg]
-    target = F.lit(1) if value is None else nan_to_null(F.col(value)) \
-        if dict(df.dtypes).get(value) in ("double", "float") else F.col(value)
+    if value is None:
+        target = F.lit(1)
+    elif dict(df.dtypes).get(value) in ("double", "float"):
+        target = nan_to_null(F.col(value))
+    else:
+        target = F.col(value)
     return (df.where(F.col(key).isNotNull())
             .select(F.col(key), month_column(date_col, month_key).alias("month"),
                     target.alias("_v"))

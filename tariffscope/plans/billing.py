@@ -11,9 +11,16 @@ from tariffscope.operators import billing, distributions, hypothesis, revenue
 from tariffscope.operators.billing import bill_user_months
 from tariffscope.functions.billing import billable_minutes
 from tariffscope.functions.numeric import EXACT_SUM_TYPE, exact_sum
-from tariffscope.operators.usage import data_records, merge_usage, message_records, month_column
+from tariffscope.operators.usage import (
+    call_records,
+    data_records,
+    merge_usage,
+    message_records,
+    month_column,
+)
 from tariffscope.session import output_dir
 from tariffscope.sources.files import write_csv, write_parquet
+from tariffscope.sources.upsert import upsert_by_key
 from tariffscope.sources.tables import UsageTables, load_usage_tables
 
 # Minute rules compared by the rounding report, in report order.
@@ -145,8 +152,7 @@ def user_month_plans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def touched_keys(new: UsageTables) -> DataFrame:
     """Distinct (user_id, month) pairs that new usage records fall into."""
-    from tariffscope.operators.usage import call_records as calls_of
-    parts = [calls_of(new.calls), message_records(new.messages), data_records(new.internet)]
+    parts = [call_records(new.calls), message_records(new.messages), data_records(new.internet)]
     return (parts[0].select("user_id", "month")
             .unionByName(parts[1].select("user_id", "month"))
             .unionByName(parts[2].select("user_id", "month")).distinct())
@@ -160,13 +166,9 @@ def upsert_bills(history: UsageTables, new: UsageTables, table_path: str) -> Dat
     Other months keep their bills. Re-running the same increment leaves the table
     unchanged. Returns the table as stored.
     """
-    from functools import reduce as _reduce
-
-    from tariffscope.sources.upsert import upsert_by_key
     keys = touched_keys(new).select(F.col("user_id").alias("_u"), F.col("month").alias("_m"))
     bills = bill_user_months(history)
-    same = _reduce(lambda a, b: a & b, [bills["user_id"] == keys["_u"],
-                                        bills["month"].eqNullSafe(keys["_m"])])
+    same = (bills["user_id"] == keys["_u"]) & bills["month"].eqNullSafe(keys["_m"])
     changed = bills.join(keys, same, "left_semi")
     upsert_by_key(changed, table_path, ["user_id", "month"], "month")
     spark = bills.sparkSession

@@ -321,3 +321,9 @@ FROM users_behavior"""
 CSV_CALLS_SQL = f"""
 SELECT NULLIF(id, '') AS id, user_id, NULLIF(call_date, '') AS call_date, {_nn('duration')} AS duration
 FROM calls"""
+
+REVENUE_BY_CITY_SQL = _billed() + """
+SELECT plan, city, COUNT(DISTINCT user_id) AS subscribers, COUNT(*) AS user_months,
+       SUM(monthly_revenue) AS total_revenue, SUM(monthly_revenue) / COUNT(*) AS mean_revenue,
+       SUM(monthly_revenue) / COUNT(DISTINCT user_id) AS revenue_per_subscriber
+FROM billed WHERE plan IS NOT NULL GROUP BY plan, city"""

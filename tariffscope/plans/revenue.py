@@ -78,3 +78,8 @@ def user_revenue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_revenue_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest-revenue subscribers of each plan."""
     return revenue.top_revenue_users(revenue.user_revenue_totals(billed_user_months(spark, data_dir)))
+
+
+def revenue_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per plan and subscriber city."""
+    return revenue.revenue_by_city(billed_user_months(spark, data_dir))
