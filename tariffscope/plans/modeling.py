@@ -23,14 +23,20 @@ def materialize(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) ->
     Model fitting runs hundreds of small jobs over the same rows; checkpointing
     once keeps each job's plan a plain scan instead of re-deriving the split
     (and survives the loss of executors, unlike an in-memory copy). Iterative
-    solvers pay per task, so small tables are packed into few partitions while
-    large ones keep one partition per ``rows_per_partition`` rows.
+    solvers pay a per-task cost on every iteration while tree learners split
+    their statistics work across tasks, so small tables get a few partitions
+    (at most four) and large ones one partition per ``rows_per_partition`` rows.
     """
-    shared_dir(df.sparkSession)
+    spark = df.sparkSession
+    shared_dir(spark)
     stored = df.checkpoint(eager=True)
-    wanted = max(1, -(-stored.count() // rows_per_partition))
-    if wanted < stored.rdd.getNumPartitions():
+    floor = min(4, spark.sparkContext.defaultParallelism)
+    wanted = max(floor, -(-stored.count() // rows_per_partition))
+    have = stored.rdd.getNumPartitions()
+    if wanted < have:
         stored = stored.coalesce(wanted)
+    elif wanted > have:
+        stored = stored.repartition(wanted)
     return stored
 
 
