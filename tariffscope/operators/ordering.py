@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 1024
+# 65,536 buckets keep each bucket's sort small even for tens of billions of rows,
+# while the bucket-count table stays small enough to broadcast.
+DEFAULT_BUCKETS = 1 << 16
 
 
 def seeded_hash(seed: int, cols: list[str]) -> Column:

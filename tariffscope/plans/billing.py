@@ -36,12 +36,14 @@ def billed_user_months(spark: SparkSession, data_dir: str, rounding: str = "none
 def export_features(billed: DataFrame, path: str) -> DataFrame:
     """Write the billed table as Parquet and as CSV with a header, overwriting both.
 
-    The Parquet copy is written first and the CSV is produced from it, so the
+    The Parquet copy is written first, partitioned by month so that monthly
+    reports read only their months, and the CSV is produced from it, so the
     billing plan runs once. Returns the table read back from Parquet.
     """
     spark = billed.sparkSession
-    write_parquet(billed, f"{path}/features_user_month.parquet")
-    stored = spark.read.parquet(f"{path}/features_user_month.parquet")
+    target = f"{path}/features_user_month.parquet"
+    write_parquet(billed, target, partition_by=["month"])
+    stored = spark.read.schema(billed.schema).parquet(target).select(*billed.columns)
     write_csv(stored, f"{path}/features_user_month.csv")
     return stored
 
@@ -167,9 +169,17 @@ def upsert_bills(history: UsageTables, new: UsageTables, table_path: str) -> Dat
     unchanged. Returns the table as stored.
     """
     keys = touched_keys(new).select(F.col("user_id").alias("_u"), F.col("month").alias("_m"))
-    bills = bill_user_months(history)
-    same = (bills["user_id"] == keys["_u"]) & bills["month"].eqNullSafe(keys["_m"])
-    changed = bills.join(keys, same, "left_semi")
+
+    def touched(df: DataFrame) -> DataFrame:
+        # Only records of touched subscriber-months are re-billed, so an increment
+        # costs in proportion to the months it touches, not to the history.
+        dated = df.withColumn("_month", month_column("date_text"))
+        same = (dated["user_id"] == keys["_u"]) & dated["_month"].eqNullSafe(keys["_m"])
+        return dated.join(keys, same, "left_semi").drop("_month")
+
+    relevant = UsageTables(touched(history.calls), touched(history.messages),
+                           touched(history.internet), history.users, history.plans)
+    changed = bill_user_months(relevant)
     upsert_by_key(changed, table_path, ["user_id", "month"], "month")
-    spark = bills.sparkSession
+    spark = changed.sparkSession
     return spark.read.schema(changed.schema).parquet(table_path).select(*billing.FEATURE_COLUMNS)
