@@ -11,7 +11,7 @@ from tariffscope.operators import metrics, splits
 from tariffscope.operators import models as ml
 from tariffscope.operators.behavior import FEATURES, clean_for_models, with_usage_total
 from tariffscope.plans.behavior import clean_split, load_behavior
-from tariffscope.session import shared_dir
+from tariffscope.session import checkpoint_shared
 
 ROWS_PER_PARTITION = 500_000
 
@@ -28,8 +28,7 @@ def materialize(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) ->
     (at most four) and large ones one partition per ``rows_per_partition`` rows.
     """
     spark = df.sparkSession
-    shared_dir(spark)
-    stored = df.checkpoint(eager=True)
+    stored = checkpoint_shared(df)
     floor = min(4, spark.sparkContext.defaultParallelism)
     wanted = max(floor, -(-stored.count() // rows_per_partition))
     have = stored.rdd.getNumPartitions()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tariffscope.operators import distributions, hypothesis, revenue
 from tariffscope.plans.billing import billed_user_months
+from tariffscope.session import checkpoint_shared
 from tariffscope.sources.tables import load_usage_tables
 
 
@@ -24,14 +25,20 @@ def region_revenue_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return hypothesis.region_revenue_test(billed_user_months(spark, data_dir, "ceil_min1"))
 
 
+def _billed_values(spark: SparkSession, data_dir: str, value: str) -> DataFrame:
+    # Histograms read their input twice (bounds, then counts); bill once and keep
+    # only the two columns they need.
+    return checkpoint_shared(billed_user_months(spark, data_dir).select("plan", value))
+
+
 def revenue_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue counts per plan in 30 shared bins."""
-    return distributions.histogram(billed_user_months(spark, data_dir), "monthly_revenue")
+    return distributions.histogram(_billed_values(spark, data_dir, "monthly_revenue"), "monthly_revenue")
 
 
 def data_usage_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly data volume counts per plan in 30 shared bins."""
-    return distributions.histogram(billed_user_months(spark, data_dir), "data_volume_mb")
+    return distributions.histogram(_billed_values(spark, data_dir, "data_volume_mb"), "data_volume_mb")
 
 
 def revenue_density(spark: SparkSession, data_dir: str) -> DataFrame:

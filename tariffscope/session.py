@@ -58,3 +58,14 @@ def output_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     return f"{warehouse.rstrip('/')}/tariffscope_exports"
+
+
+def checkpoint_shared(df):
+    """Materialise ``df`` in the shared checkpoint folder and continue from the copy.
+
+    Used where a job reads the same derived table in separate passes (for
+    example global bounds, then bin counts): the derivation runs once, the
+    lineage is cut, and the copy survives the loss of executors.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
