@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,12 @@ from pyspark.sql import functions as F
 
 from tariffscope.operators import metrics, splits
 from tariffscope.operators import models as ml
-from tariffscope.operators.behavior import FEATURES, clean_for_models, with_usage_total
+from tariffscope.operators.behavior import (
+    FEATURES,
+    block_cohort_usage,
+    clean_for_models,
+    with_usage_total,
+)
 from tariffscope.plans.behavior import clean_split, load_behavior
 from tariffscope.session import checkpoint_shared
 
@@ -165,9 +171,21 @@ def _tune(train: DataFrame, family: str, folds: int = 3):
     return fitted.bestModel
 
 
-def premium_plan_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+@dataclass
+class SelectionReport:
+    """Model selection results: one row per family, plus the winner's diagnostics."""
+
+    table: DataFrame
+    confusion: DataFrame
+    importances: DataFrame | None
+    predictions: DataFrame
+
+
+def select_premium_model(spark: SparkSession, data_dir: str) -> SelectionReport:
     """Tune five families by cross-validated positive-class F1, pick the best on
-    validation F1 (rounded to three places), and score the winner on test."""
+    validation F1 (rounded to three places; ties go to the first name), and
+    report the winner on test with its confusion matrix and, for tree families,
+    its feature importances; prediction counts cover every family on validation."""
     split, train = training_frames(spark, data_dir)
     folded = materialize(splits.assign_folds(train, 3)).persist()
     models = {f: _tune(folded, f) for f in ml.FAMILIES}
@@ -175,14 +193,24 @@ def premium_plan_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     test = split.where(F.col("split") == "test")
     val = reduce(DataFrame.unionByName, [ml.score(m, validation, f) for f, m in models.items()])
     card = metrics.model_scorecard(val, digits=None).persist()
-    ranked = card.select("model", "f1", "accuracy").collect()
+    ranked = card.select("model", "f1").collect()
     winner = sorted(ranked, key=lambda r: (-round(r["f1"], 3), r["model"]))[0]["model"]
-    test_card = metrics.model_scorecard(ml.score(models[winner], test, winner), digits=None)
-    return (card.select("model", F.col("f1").alias("val_f1"), F.col("accuracy").alias("val_accuracy"))
-            .withColumn("selected", F.col("model") == winner)
-            .join(test_card.select("model", *[F.col(c).alias(f"test_{c}") for c in
-                                              ("accuracy", "precision", "recall", "f1")]),
-                  "model", "left"))
+    test_scored = ml.score(models[winner], test, winner)
+    test_card = metrics.model_scorecard(test_scored, digits=None)
+    table = (card.select("model", F.col("f1").alias("val_f1"), F.col("accuracy").alias("val_accuracy"))
+             .withColumn("selected", F.col("model") == winner)
+             .join(test_card.select("model", *[F.col(c).alias(f"test_{c}") for c in
+                                               ("accuracy", "precision", "recall", "f1")]),
+                   "model", "left"))
+    importances = (ml.feature_importances(models[winner], FEATURES, winner, spark)
+                   if winner in ml.TREE_FAMILIES else None)
+    return SelectionReport(table, metrics.confusion_matrix(test_scored), importances,
+                           metrics.prediction_distribution(val))
+
+
+def premium_plan_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per family: validation F1 and accuracy, the selected family, and its test scores."""
+    return select_premium_model(spark, data_dir).table
 
 
 NOTEBOOK_MODELS = {
@@ -195,10 +223,24 @@ NOTEBOOK_MODELS = {
 }
 
 
+@dataclass
+class NotebookModels:
+    table: DataFrame
+    block_usage: DataFrame
+    predictions: DataFrame
+
+
 def premium_classifier_notebook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation and test scores of the five fixed notebook models."""
+    return notebook_models(spark, data_dir).table
+
+
+def notebook_models(spark: SparkSession, data_dir: str) -> NotebookModels:
     """Random 80/10/10 split, features standardised with training mean and
-    population deviation, five fixed models scored on validation and test."""
-    clean = clean_for_models(load_behavior(spark, data_dir))
+    population deviation, five fixed models scored on validation and test; with
+    mean usage per block of 100 row ids and prediction counts per model."""
+    behavior = load_behavior(spark, data_dir)
+    clean = clean_for_models(behavior)
     split = splits.assign_splits(clean, splits.EIGHTY_TEN_TEN, label=None)
     z = splits.standardize(split, split.where(F.col("split") == "train"))
     zf = [f"z_{c}" for c in FEATURES]
@@ -217,9 +259,11 @@ def premium_classifier_notebook(spark: SparkSession, data_dir: str) -> DataFrame
     cards = {p: metrics.model_scorecard(allscored.where(F.col("part") == p), digits=None)
              for p in ("validation", "test")}
     names = ("accuracy", "precision", "recall", "f1")
-    return (cards["validation"].select("model", *[F.col(c).alias(f"val_{c}") for c in names])
-            .join(cards["test"].select("model", *[F.col(c).alias(f"test_{c}") for c in names]),
-                  "model"))
+    table = (cards["validation"].select("model", *[F.col(c).alias(f"val_{c}") for c in names])
+             .join(cards["test"].select("model", *[F.col(c).alias(f"test_{c}") for c in names]),
+                   "model"))
+    return NotebookModels(table, block_cohort_usage(behavior),
+                          metrics.prediction_distribution(allscored.where(F.col("part") == "test")))
 
 
 BASELINE_FEATURES = ["minutes", "messages", "mb_used", "usage_total"]
@@ -239,24 +283,45 @@ def baseline_frames(spark: SparkSession, data_dir: str):
     return materialize(ml.as_training(z))
 
 
-def baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test-part scored rows of the three baseline models."""
-    data = baseline_frames(spark, data_dir)
+def baseline_scores(spark: SparkSession, data_dir: str, data: DataFrame | None = None):
+    """Test-part scored rows of the three baseline models, and the fitted models."""
+    data = baseline_frames(spark, data_dir) if data is None else data
     train = data.where(F.col("split") == "train").persist()
     n = train.count()
     zf = [f"z_{c}" for c in BASELINE_FEATURES]
-    parts = []
+    parts, models = [], {}
     for family, spec in BASELINE_MODELS.items():
-        model = ml.model_pipeline(spec, zf, n, scale=False).fit(train)
-        parts.append(ml.score(model, data.where(F.col("split") == "test"), family))
-    return reduce(DataFrame.unionByName, parts)
+        models[family] = ml.model_pipeline(spec, zf, n, scale=False).fit(train)
+        parts.append(ml.score(models[family], data.where(F.col("split") == "test"), family))
+    return reduce(DataFrame.unionByName, parts), models
 
 
-def baseline_premium_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Baseline tree, forest and logistic models: test accuracy, F1 and ROC area."""
-    scored = materialize(baseline_scores(spark, data_dir))
+@dataclass
+class BaselineReport:
+    table: DataFrame
+    forest_roc: DataFrame
+    forest_confusion: DataFrame
+    forest_top_features: DataFrame
+
+
+def baseline_report(spark: SparkSession, data_dir: str) -> BaselineReport:
+    """Baseline tree, forest and logistic models with the forest's ROC curve,
+    confusion matrix and five most important features."""
+    data = baseline_frames(spark, data_dir)
+    scored, models = baseline_scores(spark, data_dir, data)
+    scored = materialize(scored)
     card = metrics.model_scorecard(scored, digits=None).select("model", "accuracy", "f1")
     aucs = reduce(DataFrame.unionByName, [
         metrics.roc_auc(scored.where(F.col("model") == f)).select(F.lit(f).alias("model"), "auc")
         for f in BASELINE_MODELS])
-    return card.join(aucs, "model", "left")
+    forest = scored.where(F.col("model") == "random_forest")
+    # Importances of the standardised columns, reported under the feature names.
+    importances = ml.feature_importances(models["random_forest"], BASELINE_FEATURES,
+                                         "random_forest", spark)
+    return BaselineReport(card.join(aucs, "model", "left"), metrics.roc_curve(forest),
+                          metrics.confusion_matrix(forest), ml.top_features(importances, 5))
+
+
+def baseline_premium_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baseline tree, forest and logistic models: test accuracy, F1 and ROC area."""
+    return baseline_report(spark, data_dir).table
