@@ -167,7 +167,7 @@ def _tune(train: DataFrame, family: str, folds: int = 3):
         spec = ml.ModelSpec(family, balanced=True)
     else:
         spec = ml.ModelSpec(family)
-    fitted, _ = ml.grid_search(train, spec, grid, FEATURES, folds)
+    fitted, _ = ml.grid_search(train, spec, grid, FEATURES, folds, parallelism=8)
     return fitted.bestModel
 
 
