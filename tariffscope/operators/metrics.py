@@ -135,7 +135,7 @@ def _score_steps(scored: DataFrame, score: str, label: str, buckets: int) -> Dat
 
 
 def roc_curve(scored: DataFrame, score: str = "score", label: str = "label",
-              buckets: int = 1024) -> DataFrame:
+              buckets: int = 1 << 16) -> DataFrame:
     """ROC points: a (0, 0) start, then one point per distinct score, descending,
     with the true and false positive rates of predicting 1 at or above it."""
     steps = _score_steps(scored, score, label, buckets)
@@ -150,7 +150,7 @@ def roc_curve(scored: DataFrame, score: str = "score", label: str = "label",
 
 
 def roc_auc(scored: DataFrame, score: str = "score", label: str = "label",
-            buckets: int = 1024) -> DataFrame:
+            buckets: int = 1 << 16) -> DataFrame:
     """Trapezoid area under the ROC curve: the share of (positive, negative) pairs
     ordered correctly, ties counting one half. NULL without both classes."""
     steps = _score_steps(scored, score, label, buckets)
