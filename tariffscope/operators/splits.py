@@ -27,9 +27,11 @@ def _ordered(df: DataFrame, strata, values, seed: int, buckets: int) -> DataFram
     bits = max(1, (buckets - 1).bit_length())
     h = seeded_hash(seed, values)
     bucket = (F.shiftright(F.col("_h"), 64 - bits) + F.lit(1 << (bits - 1))).cast("int")
-    return positions(df.withColumn("_h", h), strata,
-                     [F.col("_h")] + [F.col(c).asc_nulls_first() for c in values],
-                     bucket, "_pos", 1 << bits).drop("_h")
+    # Remaining columns break any tie left by the values, so a recomputed
+    # partition (after an executor loss) numbers its rows the same way.
+    rest = [c for c in df.columns if c not in values]
+    order = [F.col("_h")] + [F.col(c).asc_nulls_first() for c in list(values) + rest]
+    return positions(df.withColumn("_h", h), strata, order, bucket, "_pos", 1 << bits).drop("_h")
 
 
 def assign_splits(df: DataFrame, cuts=SIXTY_TWENTY_TWENTY, rest: str = "train",
