@@ -148,7 +148,9 @@ def grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     _, train = training_frames(spark, data_dir)
     folded = materialize(splits.assign_folds(train, 5)).persist()
     grid = {"numTrees": [200, 400], "maxDepth": [10, 20, ml.UNLIMITED_DEPTH]}
-    fitted, rows = ml.grid_search(folded, ml.ModelSpec("random_forest"), grid, FEATURES)
+    # Deep 400-tree forests are large; fit one candidate at a time.
+    fitted, rows = ml.grid_search(folded, ml.ModelSpec("random_forest"), grid, FEATURES,
+                                  parallelism=1)
     best = max(range(len(rows)), key=lambda i: rows[i][-1])
     data = [(int(t), int(d), float(f), i == best) for i, (t, d, f) in enumerate(rows)]
     return spark.createDataFrame(data, "num_trees int, max_depth int, mean_f1 double, best boolean")
@@ -167,7 +169,7 @@ def _tune(train: DataFrame, family: str, folds: int = 3):
         spec = ml.ModelSpec(family, balanced=True)
     else:
         spec = ml.ModelSpec(family)
-    fitted, _ = ml.grid_search(train, spec, grid, FEATURES, folds, parallelism=8)
+    fitted, _ = ml.grid_search(train, spec, grid, FEATURES, folds, parallelism=4)
     return fitted.bestModel
 
 
