@@ -88,9 +88,12 @@ def plan_mix(docs: DataFrame, words: Column, weights: tuple[int, ...] = (1, 2, 3
              .select("r.id", "r.size", "r.source", "p.source_size", "p.target", "p.stream",
                      (F.col("cell_start") + F.col("in_cell")).alias("start")))
 
+    # Few bytes become many slots here, so neither the planner's partitions nor its broadcasts fit.
     group = 1024
+    total = plan.agg(F.max("slots")).first()[0] or 0
+    parts = total // (1 << 16) + 1
     slots = (plan.where("draws > 0").withColumn("group", F.explode(F.sequence(F.lit(0), F.floor((F.col("draws") - 1) / group))))
-             .repartition("stream", "group")
+             .repartition(parts, "stream", "group")
              .withColumn("n", F.explode(F.sequence(F.col("group") * group, F.least(F.col("draws"), (F.col("group") + 1) * group) - 1))))
     copy = F.floor(F.col("n") / F.col("blocks"))
     place = shuffled_index(F.col("first_slot") + F.col("n"), F.col("slots"), F.lit(seed))
@@ -112,6 +115,6 @@ def words_taken(spans: DataFrame, draws: DataFrame, block: int = 128) -> DataFra
     """Return the spans with ``taken``, the words that the mix takes of each document, repeats counted."""
     times = draws.groupBy("stream", "block").agg(F.count("*").alias("times"))
     keys = ["id", "size", "source", "source_size", "target", "stream", "start"]
-    taken = (span_blocks(spans, block).join(times, ["stream", "block"], "left")
+    taken = (span_blocks(spans, block).join(times.hint("merge"), ["stream", "block"], "left")
              .groupBy(*keys).agg(F.coalesce(F.sum((F.col("to_word") - F.col("from_word")) * F.col("times")), F.lit(0)).alias("taken")))
     return taken.unionByName(spans.where("size = 0").withColumn("taken", F.lit(0).cast("long")))

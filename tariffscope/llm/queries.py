@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tariffscope.llm.decontamination import benchmark_overlap
 from tariffscope.llm.mixing import plan_mix, words_taken
+from tariffscope.llm.near_duplicates import near_duplicates
 from tariffscope.llm.secrets import scan_secrets, spans
 from tariffscope.llm.sharding import ring_shards
 from tariffscope.llm.token_counts import count_tokens
@@ -79,3 +80,9 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix with source weights 1, 2, 3, ... takes."""
     plan, draws = plan_mix(documents(spark, data_dir), word_count(F.col("text")))
     return words_taken(plan, draws).select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "source")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 80 % of their four-word shingles; the smallest id of each is kept."""
+    found = near_duplicates(documents(spark, data_dir), width=4)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
