@@ -118,3 +118,33 @@ def words_taken(spans: DataFrame, draws: DataFrame, block: int = 128) -> DataFra
     taken = (span_blocks(spans, block).join(times.hint("merge"), ["stream", "block"], "left")
              .groupBy(*keys).agg(F.coalesce(F.sum((F.col("to_word") - F.col("from_word")) * F.col("times")), F.lit(0)).alias("taken")))
     return taken.unionByName(spans.where("size = 0").withColumn("taken", F.lit(0).cast("long")))
+
+
+def mixed_documents(docs: DataFrame, words: Column, block: int = 128, most_repeats: int = 3,
+                    id_col: str = "doc_id", text_col: str = "text", **plan) -> DataFrame:
+    """The documents as the mix takes them, with all columns of ``docs`` and ``text`` cut to what is taken.
+
+    A document whose blocks are drawn several times comes once for each pass over its
+    source. Where a pass takes all of its blocks, its text is unchanged; of other documents
+    the words of the drawn blocks remain, joined by spaces. Rows that repeat an id are
+    planned as one document and treated alike; rows with a null id or without words are left out.
+    """
+    once = docs.withColumn("words_", words).where(F.col(id_col).isNotNull()).groupBy(id_col).agg(
+        F.min("source").alias("source"), F.max("words_").alias("words_"))
+    spans, draws = plan_mix(once, F.col("words_"), block=block, most_repeats=most_repeats, id_col=id_col, **plan)
+    times = draws.groupBy("stream", "block").agg(F.count("*").alias("times"))
+    taken = (span_blocks(spans, block).join(times.hint("merge"), ["stream", "block"])
+             .groupBy("id").agg(F.max("size").alias("size_"), F.sort_array(F.collect_list(F.struct("from_word", "to_word", "times"))).alias("pieces_")))
+    split = F.filter(F.split(text_col, r"[\x20\x09-\x0D]+"), lambda w: w != "")
+
+    def cut(copy: Column) -> Column:
+        pieces = F.filter("pieces_", lambda p: p["times"] > copy)
+        size = F.aggregate(pieces, F.lit(0).cast("long"), lambda n, p: n + p["to_word"] - p["from_word"])
+        parts = F.transform(pieces, lambda p: F.array_join(
+            F.slice("split_", (p["from_word"] + 1).cast("int"), (p["to_word"] - p["from_word"]).cast("int")), " "))
+        return F.when(size == F.col("size_"), F.col(text_col)).when(size > 0, F.array_join(parts, " "))
+
+    copies = F.array(*(cut(F.lit(i)) for i in range(most_repeats)))
+    return (docs.join(taken.withColumnRenamed("id", id_col), id_col).withColumn("split_", split)
+            .withColumn("copy_", F.explode(copies)).where("copy_ is not null")
+            .withColumn(text_col, F.col("copy_")).select(*docs.columns))

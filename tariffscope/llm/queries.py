@@ -8,15 +8,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffscope.llm.decontamination import benchmark_overlap
+from tariffscope.llm.embedding_links import similar_embeddings
+from tariffscope.llm.language_model import score_texts
 from tariffscope.llm.mixing import plan_mix, words_taken
 from tariffscope.llm.near_duplicates import near_duplicates
-from tariffscope.llm.secrets import scan_secrets, spans
+from tariffscope.llm.secret_scan import scan_secrets, spans
 from tariffscope.llm.sharding import ring_shards
 from tariffscope.llm.token_counts import count_tokens
 from tariffscope.llm.token_records import read_token_records, write_token_records
+from tariffscope.llm.toxicity import score_toxicity
 from tariffscope.session import scratch_path
 
 CONTEXT_TOKENS = 1024
+TOXIC_SCORE = 0.3
 TOKENIZER = "byte_bpe_50k.json"
 
 
@@ -86,3 +90,28 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 80 % of their four-word shingles; the smallest id of each is kept."""
     found = near_duplicates(documents(spark, data_dir), width=4)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def in_fold(doc_id: Column, folds: int) -> Column:
+    """Whether a document is held out: the checksum of its id leaves the remainder 2."""
+    return F.coalesce(F.pmod(F.crc32(doc_id.cast("string")), F.lit(folds)) == 2, F.lit(False))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels outside the held-out quarter."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~in_fold(F.col("doc_id"), 4))
+    scored = score_toxicity(documents(spark, data_dir), labels)
+    return scored.select("doc_id", in_fold(F.col("doc_id"), 4).alias("held_out"), "score",
+                         (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"), "evidence")
+
+
+def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document by a model of the six sevenths that aren't held out."""
+    scored = score_texts(documents(spark, data_dir), training="pmod(crc32(cast(doc_id as string)), 7) <> 2")
+    return scored.select("doc_id", in_fold(F.col("doc_id"), 7).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of 0.9 or more; the smallest id of each group is kept."""
+    found = similar_embeddings(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
