@@ -31,11 +31,11 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, i
     term with the shortest list is looked up, and its positions, shifted by its offset in
     the item, are where the window may lie. The words around them then decide.
     """
-    spaced = docs.select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("words"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     items = stored(benchmark.select(F.col(item_col).alias("item"), words(F.col(item_text_col)).alias("words"))
                    .where(F.size("words") > 0).distinct().withColumn("item_key", F.xxhash64("item", "words")), "items")
     item_terms = items.select("item_key", F.size("words").alias("n_words"), F.posexplode("words").alias("at", "term"))
-    postings = stored(spaced.select("id", F.posexplode("words").alias("position", "term"))
+    postings = stored(texts.select("id", F.posexplode(words(F.col("text"))).alias("position", "term"))
                       .join(item_terms.select("term").distinct(), "term"), "postings")
 
     lengths = postings.groupBy("term").agg(F.count("*").alias("n"))
@@ -67,5 +67,5 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, i
 
     found = F.filter(F.transform("candidates", extend), lambda h: h["last"] - h["first"] + 1 >= h["needed"])
     hits = F.transform(found, lambda h: F.struct(h["first"].alias("first"), h["last"].alias("last"), h["item"].alias("item")))
-    return spaced.join(candidates, "id", "left").select(
+    return texts.join(candidates, "id", "left").withColumn("words", words(F.col("text"))).select(
         F.col("id").alias(id_col), F.size("words").cast("long").alias("n_words"), F.coalesce(hits, F.array()).alias("hits"))
