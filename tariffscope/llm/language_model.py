@@ -93,6 +93,18 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[start], np.add.reduceat(counts, start) if len(keys) else counts
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers as differences, byte by byte: the high bytes are mostly zero and compress well."""
+    steps = np.diff(values, prepend=values.dtype.type(0))
+    return steps.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    size = np.dtype(kind).itemsize
+    return [np.cumsum(np.ascontiguousarray(np.frombuffer(value.as_buffer(), np.uint8).reshape(size, -1).T).view(kind).ravel(), dtype=kind)
+            for value in column]
+
+
 def _ask(groups: int):
     def ask(table: pa.Table) -> pa.Table:
         keys, counts = _part_counts(table)
@@ -102,15 +114,11 @@ def _ask(groups: int):
         part = table.column("part")[0].as_py()
         return pa.table({
             "key_group": pa.array(range(groups), pa.int32()), "part": pa.array([part] * groups, pa.int32()),
-            "keys": pa.array([keys[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-            "counts": pa.array([counts[a:b].astype(np.uint32).tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
+            "keys": pa.array([_packed(keys[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
+            "counts": pa.array([_packed(counts[a:b].astype(np.uint32)) for a, b in zip(cuts, cuts[1:])], pa.binary())})
     return ask
 
 
-def _unpacked(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
-    return [np.frombuffer(value.as_buffer(), kind) for value in column]
-
-
 def _answer(table: pa.Table) -> pa.Table:
     """Sum the counts of a group of keys; tell each part the sums that it can't know itself."""
     asked = _unpacked(table.column("keys"), np.uint64)
@@ -123,8 +131,8 @@ def _answer(table: pa.Table) -> pa.Table:
     for part, mine in zip(table.column("part").to_pylist(), asked):
         differs = known[at: at + len(mine)] != own[at: at + len(mine)]
         parts.append(part)
-        found.append(mine[differs].tobytes())
-        counts.append(known[at: at + len(mine)][differs].tobytes())
+        found.append(_packed(mine[differs]))
+        counts.append(_packed(known[at: at + len(mine)][differs]))
         at += len(mine)
     n = len(parts)
     return pa.table({"part": pa.array([*parts, None], pa.int32()), "keys": pa.array([*found, b""], pa.binary()),
