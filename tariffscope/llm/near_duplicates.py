@@ -17,7 +17,7 @@ from tariffscope.llm.words import mix, text_blocks, word_hashes
 MINIMA = 32
 TREES = 16
 #: Nodes up to this size aren't branched any more.
-SMALL_NODE = 24
+SMALL_NODE = 8
 MOST_LEVELS = 12
 #: Pairs whose minima agree less often can't plausibly reach the least similarity (over four standard deviations).
 SLACK = 0.3
@@ -69,8 +69,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     Equal sets are one set from the start. In each of several trees, sets that share a
     chosen minwise token share a node, and nodes branch by further tokens, chosen by the
     node's path, until they are small or hold near copies only. In every such node, all are
-    compared with one member, and those that it doesn't reach with all others, so that no
-    link between groups is missed there. Links are confirmed on the full sets. A pair is
+    compared with one member, those that it doesn't reach with another, and those still
+    outside with all, so that no link between groups is missed there. Links are confirmed on the full sets. A pair is
     missed only if no tree keeps it together.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -79,14 +79,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
                   .agg(F.min(F.struct("id", "minima")).alias("s")).select("high", "low", "s.id", "s.minima"), "sets")
     nodes = stored(_leaves(sets, percent), "nodes")
 
-    def linked(pairs: DataFrame) -> DataFrame:
+    def linked(partners: DataFrame) -> DataFrame:
+        pairs = partners.where("id <> other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
         return _confirmed(stored(_plausible(pairs, sets, percent), "pairs"), texts, width, percent)
 
-    links = stored(linked(nodes.where("id <> pivot").select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))), "links")
+    links = stored(linked(nodes.select("id", F.col("pivot").alias("other"))), "links")
     groups = connected_components(links)
-    more = stored(linked(_between_groups(nodes, groups)), "links")
-    if not more.isEmpty():
-        groups = connected_components(links.unionByName(more))
+    for partners in (_second_pivots, _all_others):
+        more = stored(linked(partners(_with_groups(nodes, groups))), "links")
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            groups = connected_components(links)
     of_set = (sets.join(groups, "id", "left")
               .select("high", "low", F.coalesce("component", "id").alias("component_id")))
     return (sketches.join(of_set, ["high", "low"], "left")
@@ -111,16 +114,17 @@ def _sketcher(width: int):
 
 
 def _leaves(sets: DataFrame, percent: int) -> DataFrame:
-    """The final nodes of all trees as ``(node, id, pivot)``; sets that are alone in a node are left out."""
+    """The final nodes of all trees as ``(node, id, pivot, second)``; sets that are alone in a node are left out."""
     members = sets.select("id", F.posexplode(F.slice("minima", 1, TREES)).alias("tree", "token")).select(
         F.xxhash64("tree", "token").alias("node"), "id")
     done = None
     for level in range(MOST_LEVELS):
         members = stored(members, "members")
-        size = (members.groupBy("node").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("id").alias("rank"), "id")).alias("p"))
-                .where("n > 1").select("node", "n", F.col("p.id").alias("pivot")))
+        size = (members.groupBy("node").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("id").alias("rank"), "id")).alias("p"),
+                                             F.min(F.struct(F.xxhash64("node", "id").alias("rank"), "id")).alias("s"))
+                .where("n > 1").select("node", "n", F.col("p.id").alias("pivot"), F.col("s.id").alias("second")))
         grouped = stored(members.join(size, "node"), "grouped")
-        small = grouped.where(F.col("n") <= SMALL_NODE).select("node", "id", "pivot")
+        small = grouped.where(F.col("n") <= SMALL_NODE).select("node", "id", "pivot", "second")
         done = small if done is None else done.unionByName(small)
         large = grouped.where(F.col("n") > SMALL_NODE)
         if large.isEmpty():
@@ -131,7 +135,7 @@ def _leaves(sets: DataFrame, percent: int) -> DataFrame:
         alike = large.groupBy("node").agg((F.avg("agreement") >= percent / 100 - SLACK).alias("alike"))
         large = large.join(alike, "node")
         settled = F.col("alike") | F.lit(level == MOST_LEVELS - 1)
-        done = done.unionByName(large.where(settled).select("node", "id", "pivot"))
+        done = done.unionByName(large.where(settled).select("node", "id", "pivot", "second"))
         token = F.element_at("minima", (F.pmod("node", F.lit(MINIMA)) + 1).cast("int"))
         members = large.where(~settled).select(F.xxhash64("node", token).alias("node"), "id")
     return done
@@ -150,14 +154,23 @@ def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(_agreement(F.col("of_a"), F.col("of_b")) >= percent / 100 - SLACK).select("a", "b"))
 
 
-def _between_groups(nodes: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs that share a node but no group yet, one of them outside the group of the node's pivot."""
-    known = nodes.join(groups, "id", "left").select("node", "id", "pivot", F.coalesce("component", "id").alias("component"))
-    of_pivot = groups.select(F.col("id").alias("pivot"), F.col("component").alias("main"))
-    known = stored(known.join(of_pivot, "pivot", "left").withColumn("main", F.coalesce("main", "pivot")), "outsiders")
-    outside = known.where("component <> main").select("node", F.col("id").alias("x"), F.col("component").alias("of_x"))
-    return (outside.join(known, "node").where("of_x <> component and (component = main or x < id)")
-            .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")))
+def _with_groups(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Nodes with the groups of their members and pivots, as far as links are known."""
+    for name, of in (("id", "group"), ("pivot", "of_pivot"), ("second", "of_second")):
+        known = groups.select(F.col("id").alias(name), F.col("component").alias(of))
+        nodes = nodes.join(known, name, "left").withColumn(of, F.coalesce(of, name))
+    return stored(nodes, "known")
+
+
+def _second_pivots(known: DataFrame) -> DataFrame:
+    """Other pivots, different ones in every tree, for members that the first pivots left outside."""
+    return known.where("group <> of_second").select("id", F.col("second").alias("other"))
+
+
+def _all_others(known: DataFrame) -> DataFrame:
+    """All members of a node for those that are still outside the group of its pivot."""
+    outside = known.where("group <> of_pivot").select("node", F.col("id").alias("other"), F.col("group").alias("of_other"))
+    return (outside.join(known, "node").where("of_other <> group and (group = of_pivot or other < id)").select("id", "other"))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
