@@ -60,12 +60,17 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, i
         first = F.array_position(differs, True)
         return F.when(first == 0, F.size(expected)).otherwise(first - 1).cast("int")
 
-    def extend(c: Column) -> Column:
-        return F.struct((c["position"] - run(F.col("words"), c["left"], c["position"], -1)).alias("first"),
-                        (c["position"] + run(F.col("words"), c["right"], c["position"], 1)).alias("last"),
-                        c["item"].alias("item"), c["needed"].alias("needed"))
-
-    found = F.filter(F.transform("candidates", extend), lambda h: h["last"] - h["first"] + 1 >= h["needed"])
-    hits = F.transform(found, lambda h: F.struct(h["first"].alias("first"), h["last"].alias("last"), h["item"].alias("item")))
-    return texts.join(candidates, "id", "left").withColumn("words", words(F.col("text"))).select(
-        F.col("id").alias(id_col), F.size("words").cast("long").alias("n_words"), F.coalesce(hits, F.array()).alias("hits"))
+    def located(words_: Column) -> Column:
+        def extend(c: Column) -> Column:
+            return F.struct((c["position"] - run(words_, c["left"], c["position"], -1)).alias("first"),
+                            (c["position"] + run(words_, c["right"], c["position"], 1)).alias("last"),
+                            c["item"].alias("item"), c["needed"].alias("needed"))
+
+        found = F.filter(F.transform("candidates", extend), lambda h: h["last"] - h["first"] + 1 >= h["needed"])
+        hits = F.transform(found, lambda h: F.struct(h["first"].alias("first"), h["last"].alias("last"), h["item"].alias("item")))
+        return F.struct(F.size(words_).cast("long").alias("n_words"), F.coalesce(hits, F.array()).alias("hits"))
+
+    # As the variable of a lambda, the words are split once per text, not once per use.
+    result = F.transform(F.array(words(F.col("text"))), located)[0]
+    return (texts.join(candidates, "id", "left").select(F.col("id").alias(id_col), result.alias("result"))
+            .select(id_col, "result.n_words", "result.hits"))

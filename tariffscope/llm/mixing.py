@@ -137,14 +137,15 @@ def mixed_documents(docs: DataFrame, words: Column, block: int = 128, most_repea
              .groupBy("id").agg(F.max("size").alias("size_"), F.sort_array(F.collect_list(F.struct("from_word", "to_word", "times"))).alias("pieces_")))
     split = F.filter(F.split(text_col, r"[\x20\x09-\x0D]+"), lambda w: w != "")
 
-    def cut(copy: Column) -> Column:
+    def cut(copy: Column, split_: Column) -> Column:
         pieces = F.filter("pieces_", lambda p: p["times"] > copy)
         size = F.aggregate(pieces, F.lit(0).cast("long"), lambda n, p: n + p["to_word"] - p["from_word"])
         parts = F.transform(pieces, lambda p: F.array_join(
-            F.slice("split_", (p["from_word"] + 1).cast("int"), (p["to_word"] - p["from_word"]).cast("int")), " "))
+            F.slice(split_, (p["from_word"] + 1).cast("int"), (p["to_word"] - p["from_word"]).cast("int")), " "))
         return F.when(size == F.col("size_"), F.col(text_col)).when(size > 0, F.array_join(parts, " "))
 
-    copies = F.array(*(cut(F.lit(i)) for i in range(most_repeats)))
-    return (docs.join(taken.withColumnRenamed("id", id_col), id_col).withColumn("split_", split)
+    # As the variable of a lambda, the words are split once per text, not once per piece.
+    copies = F.transform(F.array(split), lambda w: F.array(*(cut(F.lit(i), w) for i in range(most_repeats))))[0]
+    return (docs.join(taken.withColumnRenamed("id", id_col), id_col)
             .withColumn("copy_", F.explode(copies)).where("copy_ is not null")
             .withColumn(text_col, F.col("copy_")).select(*docs.columns))
