@@ -19,30 +19,21 @@ from tariffscope.operators.behavior import (
 from tariffscope.plans.behavior import clean_split, load_behavior
 from tariffscope.session import checkpoint_shared
 
-ROWS_PER_PARTITION = 500_000
+#: Partitions of training rows. Forests draw their samples by partition, so the number is
+#: fixed: a model doesn't depend on the cluster or on how the rows were stored.
+TRAINING_PARTITIONS = 8
 
 
-def materialize(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the copy,
-    in partitions of about ``rows_per_partition`` rows.
+def materialize(df: DataFrame, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the copy.
 
-    Model fitting runs hundreds of small jobs over the same rows; checkpointing
-    once keeps each job's plan a plain scan instead of re-deriving the split
-    (and survives the loss of executors, unlike an in-memory copy). Iterative
-    solvers pay a per-task cost on every iteration while tree learners split
-    their statistics work across tasks, so small tables get a few partitions
-    (at most four) and large ones one partition per ``rows_per_partition`` rows.
+    Rows are dealt to ``partitions`` partitions by a hash of their values and sorted in each,
+    so the same rows always lie the same way. Pass more partitions for very large tables.
+    Model fitting runs hundreds of small jobs over the same rows; with the copy each is a
+    plain scan that survives the loss of executors.
     """
-    spark = df.sparkSession
-    stored = checkpoint_shared(df)
-    floor = min(4, spark.sparkContext.defaultParallelism)
-    wanted = max(floor, -(-stored.count() // rows_per_partition))
-    have = stored.rdd.getNumPartitions()
-    if wanted < have:
-        stored = stored.coalesce(wanted)
-    elif wanted > have:
-        stored = stored.repartition(wanted)
-    return stored
+    columns = [F.col(f"`{name}`") for name, kind in df.dtypes if kind not in ("vector", "udt")]
+    return checkpoint_shared(df.repartition(partitions, *columns).sortWithinPartitions(*columns))
 
 
 SCORE_COLUMNS = ["model", "accuracy", "precision", "recall", "f1", "majority_share"]

@@ -10,8 +10,9 @@ from tariffscope.streaming import usage as su
 
 
 def _stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table as a stream of files, whether it is one file or a folder of part files."""
     schema = read_table(spark, data_dir, name).schema
-    return su.file_stream(spark, data_dir, schema, glob=f"{name}.parquet")
+    return spark.readStream.schema(schema).parquet(f"{data_dir.rstrip('/')}/{name}.parquet*")
 
 
 def stream_monthly_usage(spark: SparkSession, data_dir: str, table_path: str | None = None,
@@ -34,11 +35,17 @@ def stream_monthly_usage(spark: SparkSession, data_dir: str, table_path: str | N
 
 def stream_calls_ingest(spark: SparkSession, data_dir: str, table: str = "tariffscope_calls_ingest",
                         checkpoint: str | None = None) -> DataFrame:
-    """Ingest call records as a stream into a catalog table, one row per id."""
+    """Ingest call records as a stream into a catalog table, one row per id.
+
+    With a ``checkpoint`` of its own the job goes on where it stopped, in the table that it
+    has filled so far; without one it starts the table afresh.
+    """
     su.use_disk_backed_state(spark)
-    checkpoint = checkpoint or scratch_path(spark, "calls_ingest_checkpoint")
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    query = su.run_calls_ingest(_stream_table(spark, data_dir, "calls"), table, checkpoint,
-                                location=scratch_path(spark, table))
+    location = None
+    if checkpoint is None:
+        checkpoint = scratch_path(spark, "calls_ingest_checkpoint")
+        location = scratch_path(spark, table)
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    query = su.run_calls_ingest(_stream_table(spark, data_dir, "calls"), table, checkpoint, location=location)
     query.awaitTermination()
     return spark.table(table)

@@ -73,19 +73,26 @@ def standardize_usage(calls: DataFrame, messages: DataFrame, internet: DataFrame
                       users: DataFrame, plans: DataFrame) -> UsageTables:
     """Pick synonym columns by name and project each table to what billing reads.
 
-    Fails with one ``KeyError`` per table naming every missing required column.
+    Numbers that can't be read count as missing ones. Fails with one ``KeyError`` naming
+    every missing required column of all tables.
     The projection is narrow, so Parquet scans read only these columns.
     """
     def date_of(df, table):
         return resolve_column(df, DATE_COLUMNS[table], f"{table} date")
 
-    require_columns(calls, ["user_id"], "calls")
-    require_columns(messages, ["user_id"], "messages")
-    require_columns(internet, ["user_id"], "internet")
-    require_columns(users, ["user_id", "plan", "city"], "users")
-    require_columns(plans, ["plan_name", "minutes_included", "messages_included",
-                            "mb_per_month_included", "usd_monthly_pay", "usd_per_minute",
-                            "usd_per_message", "usd_per_gb"], "plans")
+    terms = ("plan_name", "minutes_included", "messages_included", "mb_per_month_included", "usd_monthly_pay",
+             "usd_per_minute", "usd_per_message", "usd_per_gb")
+    needed = {  # of several names for a column, one is enough
+        "calls": (calls, [("user_id",), DATE_COLUMNS["calls"], CALL_MINUTES_COLUMNS]),
+        "messages": (messages, [("user_id",), DATE_COLUMNS["messages"]]),
+        "internet": (internet, [("user_id",), DATE_COLUMNS["internet"], SESSION_MB_COLUMNS]),
+        "users": (users, [("user_id",), ("plan",), ("city",)]),
+        "plans": (plans, [(name,) for name in terms]),
+    }
+    missing = [f"{table}.{' or '.join(names)}" for table, (df, columns) in needed.items()
+               for names in columns if not set(names) & set(df.columns)]
+    if missing:
+        raise KeyError(f"missing required columns: {', '.join(missing)}")
     minutes_col = resolve_column(calls, CALL_MINUTES_COLUMNS, "call duration")
     mb_col = resolve_column(internet, SESSION_MB_COLUMNS, "session volume")
 
@@ -98,7 +105,7 @@ def standardize_usage(calls: DataFrame, messages: DataFrame, internet: DataFrame
         calls["user_id"].cast("bigint").alias("user_id"),
         record_id(calls),
         calls[date_of(calls, "calls")].cast("string").alias("date_text"),
-        calls[minutes_col].cast("double").alias("duration"),
+        calls[minutes_col].try_cast("double").alias("duration"),
     )
     m_cols = [
         messages["user_id"].cast("bigint").alias("user_id"),
@@ -106,13 +113,13 @@ def standardize_usage(calls: DataFrame, messages: DataFrame, internet: DataFrame
         messages[date_of(messages, "messages")].cast("string").alias("date_text"),
     ]
     if "messages" in messages.columns:
-        m_cols.append(messages["messages"].cast("bigint").alias("messages"))
+        m_cols.append(messages["messages"].try_cast("bigint").alias("messages"))
     m = messages.select(*m_cols)
     i = internet.select(
         internet["user_id"].cast("bigint").alias("user_id"),
         record_id(internet),
         internet[date_of(internet, "internet")].cast("string").alias("date_text"),
-        internet[mb_col].cast("double").alias("mb_used"),
+        internet[mb_col].try_cast("double").alias("mb_used"),
     )
     return UsageTables(c, m, i, users, plans)
 
