@@ -155,7 +155,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, neighbours: int = 15, mos
     # Terms that toxic examples hold far more often than chance allows (three standard deviations).
     expected = (F.col("toxic") + F.col("clean")) * (n[0] / max(1, n[1]))
     surplus = (F.col("toxic") - expected) / F.sqrt(expected + 1)
-    marks = marks.where((surplus >= 3) & (F.col("toxic") >= 4 * expected)).orderBy(surplus.desc(), "term").limit(most_terms)
+    marks = marks.where((surplus >= 3) & (F.col("toxic") * (n[1] - n[0]) >= 6 * F.col("clean") * n[0])).orderBy(surplus.desc(), "term").limit(most_terms)
     vocabulary = Vocabulary([r["term"] for r in marks.collect()])
 
     found = texts.mapInArrow(_count_documents(vocabulary), "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).collect()
