@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tariffscope.operators.usage import KEY, call_records, data_records, message_records
 from tariffscope.sources.tables import standardize_usage
@@ -26,18 +25,6 @@ def use_disk_backed_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
-def file_stream(spark: SparkSession, path: str, schema: StructType, glob: str | None = None,
-                max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
-    """Files arriving under ``path`` (optionally only names matching ``glob``), read
-    in arrival order."""
-    reader = spark.readStream.format(fmt).schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
-
-
 def running_usage(calls: DataFrame, messages: DataFrame, internet: DataFrame,
                   users: DataFrame, plans: DataFrame) -> DataFrame:
     """Streaming per subscriber-month totals of three usage streams.
