@@ -83,10 +83,11 @@ def density_curve(df: DataFrame, value: str, by: str = "plan", points: int = 200
 
 def box_summary(df: DataFrame, value: str, by: str = "plan") -> DataFrame:
     """Quartiles (linear interpolation), whiskers at 1.5 IQR and outlier counts per group."""
-    vals = _values(df, value, by)
+    # Rows are counted by value first, so a group's size doesn't weigh on the join below.
+    vals = _values(df, value, by).groupBy(by, "v").agg(F.count(F.lit(1)).alias("n"))
     quart = (vals.groupBy(by).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"))
+        F.sum("n").alias("rows"),
+        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("n")).alias("q"))
         .select(by, "rows", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
                 F.col("q")[2].alias("q3")))
     fenced = vals.join(quart, by).withColumns({
@@ -96,7 +97,7 @@ def box_summary(df: DataFrame, value: str, by: str = "plan") -> DataFrame:
     return (fenced.groupBy(by, "rows", "q1", "median", "q3").agg(
         F.min(F.when(inside, F.col("v"))).alias("lower_whisker"),
         F.max(F.when(inside, F.col("v"))).alias("upper_whisker"),
-        F.count(F.when(~inside, F.lit(1))).alias("outliers"))
+        F.coalesce(F.sum(F.when(~inside, F.col("n"))), F.lit(0)).alias("outliers"))
         .select(by, F.col("rows").cast("bigint").alias("rows"), "q1", "median", "q3",
                 "lower_whisker", "upper_whisker", F.col("outliers").cast("bigint").alias("outliers")))
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tariffscope.functions.billing import round_half_even
+from tariffscope.session import checkpoint_shared
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -102,24 +103,26 @@ def prediction_distribution(scored: DataFrame, model: str = "model",
         F.struct(F.lit(1).alias("prediction"), F.col("n1").alias("rows")))).alias("p")).select(model, "p.*")
 
 
-def _score_steps(scored: DataFrame, score: str, label: str, buckets: int) -> DataFrame:
+def score_ranges(per_score: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Add ``_b``, a range of scores ``s`` (highest in range 0) with about equally many rows
+    each, however the scores are spread. The ranges come from a sample, so they are stored
+    once, in the shared checkpoint folder."""
+    by = [F.col("s").desc()] if buckets is None else [buckets, F.col("s").desc()]
+    return checkpoint_shared(per_score.repartitionByRange(*by).withColumn("_b", F.spark_partition_id()))
+
+
+def _score_steps(scored: DataFrame, score: str, label: str, buckets: int | None) -> DataFrame:
     """One row per distinct score ``s``, descending: ``step`` (0-based rank), its
     positives and negatives, running totals at or above it, and global totals.
 
-    Distinct scores are spread over equal-width buckets of the score range
-    (highest scores in bucket 0); bucket totals are prefix-summed in a table of
-    at most ``buckets`` rows, and running sums are taken within buckets.
+    Distinct scores are dealt to ranges. Range totals are prefix-summed in a table of one
+    row per range, and running sums are taken within ranges.
     """
     per_score = scored.groupBy(F.col(score).cast("double").alias("s")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
     per_score = per_score.where(F.col("s").isNotNull())
-    bounds = per_score.agg(F.min("s").alias("lo"), F.max("s").alias("hi"),
-                           F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
-    width = (hi - lo) / F.lit(float(buckets))
-    bucket = F.when(hi == lo, F.lit(0)).otherwise(
-        F.least(F.lit(buckets - 1), F.floor((hi - F.col("s")) / width).cast("int")))
-    tagged = per_score.withColumn("_b", bucket)
+    tagged = score_ranges(per_score, buckets)
+    bounds = tagged.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     sums = tagged.groupBy("_b").agg(F.count(F.lit(1)).alias("bs"), F.sum("pos").alias("bp"),
                                     F.sum("neg").alias("bn"))
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
@@ -135,7 +138,7 @@ def _score_steps(scored: DataFrame, score: str, label: str, buckets: int) -> Dat
 
 
 def roc_curve(scored: DataFrame, score: str = "score", label: str = "label",
-              buckets: int = 1 << 16) -> DataFrame:
+              buckets: int | None = None) -> DataFrame:
     """ROC points: a (0, 0) start, then one point per distinct score, descending,
     with the true and false positive rates of predicting 1 at or above it."""
     steps = _score_steps(scored, score, label, buckets)
@@ -150,7 +153,7 @@ def roc_curve(scored: DataFrame, score: str = "score", label: str = "label",
 
 
 def roc_auc(scored: DataFrame, score: str = "score", label: str = "label",
-            buckets: int = 1 << 16) -> DataFrame:
+            buckets: int | None = None) -> DataFrame:
     """Trapezoid area under the ROC curve: the share of (positive, negative) pairs
     ordered correctly, ties counting one half. NULL without both classes."""
     steps = _score_steps(scored, score, label, buckets)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tariffscope.operators import behavior as bh
 from tariffscope.operators import churn, splits
-from tariffscope.sources.files import write_parquet
+from tariffscope.session import report_path
+from tariffscope.sources.files import write_parquet, write_report
 from tariffscope.sources.tables import read_table
 
 PREPARED_COLUMNS = ["calls", "minutes", "messages", "mb_used", "usage_total", "is_ultra", "split"]
@@ -27,14 +28,23 @@ def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.user_activity(load_behavior(spark, data_dir))
 
 
-def churn_retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn and retention share per plan label."""
     return churn.churn_by_plan(churn.user_activity(load_behavior(spark, data_dir)))
 
 
+def churn_retention_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Churn and retention share per plan label, written as ``rates`` to ``out`` (a fresh
+    folder by default) with the verdict on which plan retains better."""
+    folder = out or report_path(spark, "churn_retention")
+    rates = write_report({"rates": churn_rates(spark, data_dir)}, folder)["rates"]
+    write_report({"verdict": churn.retention_comparison(rates)}, folder)
+    return rates
+
+
 def retention_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both labels' churn and retention and the plan that retains better."""
-    return churn.retention_comparison(churn_retention_report(spark, data_dir))
+    return churn.retention_comparison(churn_rates(spark, data_dir))
 
 
 # --- cleaning --------------------------------------------------------------
@@ -94,18 +104,19 @@ class PreparedData:
 
 def prepare_and_export(spark: SparkSession, data_dir: str, out: str) -> PreparedData:
     """Write each split (features and label together, partitioned by split) and the
-    whole clean table, then report class shares and split sizes from the files."""
+    whole clean table, then class shares and split sizes computed from the files."""
     data = prepared_ml_data(spark, data_dir)
     write_parquet(data, f"{out}/ml_splits", partition_by=["split"])
-    stored = spark.read.parquet(f"{out}/ml_splits")
+    stored = spark.read.schema(data.schema).parquet(f"{out}/ml_splits").select(*PREPARED_COLUMNS)
     write_parquet(stored.drop("split"), f"{out}/ml_clean")
-    return PreparedData(stored.select(*PREPARED_COLUMNS), splits.class_balance(stored),
-                        splits.split_sizes(stored))
+    return PreparedData(stored, **write_report({"class_balance": splits.class_balance(stored),
+                                                "split_sizes": splits.split_sizes(stored)}, out))
 
 
-def prepare_ml_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean behaviour rows with usage total and split label."""
-    return prepared_ml_data(spark, data_dir)
+def prepare_ml_data(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Clean behaviour rows with usage total and split label, written to ``out`` (a fresh
+    folder by default) for training jobs."""
+    return prepare_and_export(spark, data_dir, out or report_path(spark, "ml_data")).data
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,8 @@ from tariffscope.operators.usage import (
     message_records,
     month_column,
 )
-from tariffscope.session import output_dir
-from tariffscope.sources.files import write_csv, write_parquet
+from tariffscope.session import output_dir, report_path
+from tariffscope.sources.files import write_csv, write_parquet, write_report
 from tariffscope.sources.upsert import upsert_by_key
 from tariffscope.sources.tables import UsageTables, load_usage_tables
 
@@ -56,8 +56,9 @@ def features_user_month(spark: SparkSession, data_dir: str, out: str | None = No
 
 @dataclass
 class ProfitabilityReport:
-    """Revenue per plan with the tests and chart data that go with it."""
+    """Revenue per plan with the tests and chart data that go with it, as stored."""
 
+    bills: DataFrame
     summary: DataFrame
     plan_test: DataFrame
     region_test: DataFrame
@@ -65,19 +66,28 @@ class ProfitabilityReport:
     density: DataFrame
 
 
-def profitability_report(billed: DataFrame) -> ProfitabilityReport:
-    """Plan summary, plan and region Welch tests, revenue histogram and density."""
-    return ProfitabilityReport(
-        summary=revenue.revenue_summary(billed),
-        plan_test=hypothesis.plan_revenue_test(billed),
-        region_test=hypothesis.region_revenue_test(billed),
-        histogram=distributions.histogram(billed, "monthly_revenue"),
-        density=distributions.density_curve(billed, "monthly_revenue"))
+def profitability_report(billed: DataFrame, folder: str) -> ProfitabilityReport:
+    """Plan summary, plan and region Welch tests, revenue histogram and density.
+
+    The bills are written to ``folder`` first, so billing runs once; every other table is
+    computed from them and written beside them under its name.
+    """
+    bills = write_report({"bills": billed}, folder)["bills"]
+    return ProfitabilityReport(bills, **write_report({
+        "summary": revenue.revenue_summary(bills),
+        "plan_test": hypothesis.plan_revenue_test(bills),
+        "region_test": hypothesis.region_revenue_test(bills),
+        "histogram": distributions.histogram(bills, "monthly_revenue"),
+        "density": distributions.density_curve(bills, "monthly_revenue")}, folder))
 
 
-def plan_profitability_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per plan when each call bills whole minutes, at least one."""
-    return profitability_report(billed_user_months(spark, data_dir, "ceil_min1")).summary
+def plan_profitability_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Revenue per plan when each call bills whole minutes, at least one.
+
+    Writes all tables of the report to ``out``, a fresh folder by default.
+    """
+    billed = billed_user_months(spark, data_dir, "ceil_min1")
+    return profitability_report(billed, out or report_path(spark, "plan_profitability")).summary
 
 
 @dataclass
@@ -102,21 +112,22 @@ def notebook_bills(spark: SparkSession, data_dir: str) -> DataFrame:
     return billed.withColumn("month", F.col("month").cast("int"))
 
 
-def notebook_run(spark: SparkSession, data_dir: str) -> NotebookRun:
-    """The exploratory run: bills, usage by plan and month, both tests and the trend."""
-    bills = notebook_bills(spark, data_dir)
-    return NotebookRun(
-        bills=bills.select(*NOTEBOOK_COLUMNS),
-        usage_by_month=revenue.usage_by_plan_month(bills),
-        plan_test=hypothesis.plan_revenue_test(bills),
-        region_test=hypothesis.region_revenue_test(bills),
-        trend=distributions.linear_trend(
-            bills.where(F.col("month").isNotNull()), "monthly_revenue", F.col("month"), "plan"))
+def notebook_run(spark: SparkSession, data_dir: str, folder: str) -> NotebookRun:
+    """The exploratory run: bills, usage by plan and month, both tests and the trend,
+    each written to ``folder`` under its name."""
+    bills = write_report({"bills": notebook_bills(spark, data_dir)}, folder)["bills"]
+    return NotebookRun(bills.select(*NOTEBOOK_COLUMNS), **write_report({
+        "usage_by_month": revenue.usage_by_plan_month(bills),
+        "plan_test": hypothesis.plan_revenue_test(bills),
+        "region_test": hypothesis.region_revenue_test(bills),
+        "trend": distributions.linear_trend(
+            bills.where(F.col("month").isNotNull()), "monthly_revenue", F.col("month"), "plan")}, folder))
 
 
-def profitability_notebook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exploratory bills by month of year (see ``notebook_run`` for the reports)."""
-    return notebook_bills(spark, data_dir).select(*NOTEBOOK_COLUMNS)
+def profitability_notebook(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Exploratory bills by month of year; the run's other tables are written to ``out``,
+    a fresh folder by default."""
+    return notebook_run(spark, data_dir, out or report_path(spark, "profitability_notebook")).bills
 
 
 def rounding_rule_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,9 @@ from tariffscope.functions.dates import DATE_TEXT_PATTERN
 from tariffscope.operators import distributions, hypothesis
 from tariffscope.operators.behavior import BEHAVIOR_TYPES
 from tariffscope.operators.ordering import assign_row_ids
-from tariffscope.session import scratch_path
+from tariffscope.session import report_path, scratch_path
 from tariffscope.sources import catalog
-from tariffscope.sources.files import read_csv
+from tariffscope.sources.files import read_csv, write_report
 from tariffscope.sources.first_available import catalog_source, file_source, load_first_available
 from tariffscope.sources.tables import read_table
 
@@ -175,21 +175,25 @@ class SqlAnalysis:
     region_test: DataFrame
 
 
-def sql_analysis(spark: SparkSession, data_dir: str, database: str = "tariffscope") -> SqlAnalysis:
+def sql_analysis(spark: SparkSession, data_dir: str, folder: str, database: str = "tariffscope") -> SqlAnalysis:
     """Copy the raw billing inputs into catalog tables of ``database`` (create or
-    replace), bill them with Spark SQL, and summarise revenue by plan."""
+    replace), bill them with Spark SQL, and summarise revenue by plan. The bills and all
+    reports are written to ``folder`` under their names."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for name in BILLING_TABLES:
         catalog.replace_table(read_table(spark, data_dir, name), f"`{database}`.`{name}`",
                               scratch_path(spark, f"{database}.{name}"))
     shapes = catalog.table_shapes({n: spark.table(f"`{database}`.`{n}`") for n in BILLING_TABLES})
-    billed = spark.sql(billing_sql(database))
+    billed = write_report({"billed": spark.sql(billing_sql(database))}, folder)["billed"]
     billed.createOrReplaceTempView("billed_user_months")
-    return SqlAnalysis(shapes, billed, spark.sql(REVENUE_BY_PLAN_SPARK_SQL),
-                       distributions.box_summary(billed, "monthly_revenue"),
-                       hypothesis.region_revenue_test(billed))
+    return SqlAnalysis(billed=billed, **write_report({
+        "shapes": shapes,
+        "summary": spark.sql(REVENUE_BY_PLAN_SPARK_SQL),
+        "box": distributions.box_summary(billed, "monthly_revenue"),
+        "region_test": hypothesis.region_revenue_test(billed)}, folder))
 
 
-def sql_usage_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per plan billed in Spark SQL over catalog copies of the raw tables."""
-    return sql_analysis(spark, data_dir).summary
+def sql_usage_analysis(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Revenue per plan billed in Spark SQL over catalog copies of the raw tables; the
+    run's other tables are written to ``out``, a fresh folder by default."""
+    return sql_analysis(spark, data_dir, out or report_path(spark, "sql_usage_analysis")).summary

@@ -17,7 +17,8 @@ from tariffscope.operators.behavior import (
     with_usage_total,
 )
 from tariffscope.plans.behavior import clean_split, load_behavior
-from tariffscope.session import checkpoint_shared
+from tariffscope.session import checkpoint_shared, report_path
+from tariffscope.sources.files import write_report
 
 #: Partitions of training rows. Forests draw their samples by partition, so the number is
 #: fixed: a model doesn't depend on the cluster or on how the rows were stored.
@@ -48,6 +49,14 @@ SINGLE_FAMILY = {
     "linear_svm": ml.ModelSpec("linear_svm", C=1.0, balanced=True),
 }
 
+# The wide search: 32 candidates. Boosting and deep forests take hours on large tables.
+FULL_GRIDS = {
+    "decision_tree": {"maxDepth": [4, 6, 8, ml.UNLIMITED_DEPTH], "minInstancesPerNode": [1, 2, 5]},
+    "random_forest": {"numTrees": [200, 400], "maxDepth": [10, 20, ml.UNLIMITED_DEPTH]},
+    "gradient_boosting": {"maxIter": [100, 200], "stepSize": [0.05, 0.1], "maxDepth": [2, 3]},
+    "logistic_regression": {"C": [0.5, 1.0, 2.0]},
+    "linear_svm": {"C": [0.5, 1.0, 2.0]},
+}
 # Compact tuning grids per family for model selection (C for linear families).
 SELECTION_GRIDS = {
     "decision_tree": {"maxDepth": [4, 8], "minInstancesPerNode": [2]},
@@ -147,21 +156,20 @@ def grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(data, "num_trees int, max_depth int, mean_f1 double, best boolean")
 
 
-def _tune(train: DataFrame, family: str, folds: int = 3):
+def _tune(train: DataFrame, family: str, grid: dict[str, list], folds: int):
     """Best refitted pipeline of ``family`` by cross-validated positive-class F1.
 
     For linear families the C grid becomes a regParam grid scaled by the size of
-    a fold's training part, ``regParam = 1 / (C * n * (folds - 1) / folds)``.
+    a fold's training part, ``regParam = 1 / (C * n * (folds - 1) / folds)``; the best C is
+    then fitted again with the scale of all rows.
     """
-    grid = dict(SELECTION_GRIDS[family])
-    if family in ml.LINEAR_FAMILIES:
-        n = train.count() * (folds - 1) / folds
-        grid = {"regParam": [1.0 / (c * n) for c in grid.pop("C")]}
-        spec = ml.ModelSpec(family, balanced=True)
-    else:
-        spec = ml.ModelSpec(family)
-    fitted, _ = ml.grid_search(train, spec, grid, FEATURES, folds, parallelism=4)
-    return fitted.bestModel
+    if family not in ml.LINEAR_FAMILIES:
+        return ml.grid_search(train, ml.ModelSpec(family), grid, FEATURES, folds, parallelism=4)[0].bestModel
+    n = train.count() * (folds - 1) / folds
+    scaled = {"regParam": [1.0 / (c * n) for c in grid["C"]]}
+    _, rows = ml.grid_search(train, ml.ModelSpec(family, balanced=True), scaled, FEATURES, folds, parallelism=4)
+    best = max(range(len(rows)), key=lambda i: rows[i][-1])
+    return fit_family(train, ml.ModelSpec(family, C=grid["C"][best], balanced=True))
 
 
 @dataclass
@@ -174,18 +182,27 @@ class SelectionReport:
     predictions: DataFrame
 
 
-def select_premium_model(spark: SparkSession, data_dir: str) -> SelectionReport:
-    """Tune five families by cross-validated positive-class F1, pick the best on
+def select_premium_model(spark: SparkSession, data_dir: str, folder: str,
+                         grids: dict[str, dict[str, list]] | None = None, folds: int = 3) -> SelectionReport:
+    """Tune the families of ``grids`` by cross-validated positive-class F1, pick the best on
     validation F1 (rounded to three places; ties go to the first name), and
     report the winner on test with its confusion matrix and, for tree families,
-    its feature importances; prediction counts cover every family on validation."""
+    its feature importances; prediction counts cover every family on validation.
+
+    ``grids`` are SELECTION_GRIDS by default; pass FULL_GRIDS and five folds for the wide
+    search. All tables are written to ``folder`` under their names."""
+    grids = grids or SELECTION_GRIDS
     split, train = training_frames(spark, data_dir)
-    folded = materialize(splits.assign_folds(train, 3)).persist()
-    models = {f: _tune(folded, f) for f in ml.FAMILIES}
+    folded = materialize(splits.assign_folds(train, folds)).persist()
+    models = {f: _tune(folded, f, grid, folds) for f, grid in grids.items()}
+    folded.unpersist()
+    train.unpersist()
     validation = split.where(F.col("split") == "validation")
     test = split.where(F.col("split") == "test")
-    val = reduce(DataFrame.unionByName, [ml.score(m, validation, f) for f, m in models.items()])
-    card = metrics.model_scorecard(val, digits=None).persist()
+    val = reduce(DataFrame.unionByName, [ml.score(m, validation, f).select("model", "label", "prediction")
+                                         for f, m in models.items()])
+    val = write_report({"validation_predictions": val}, folder)["validation_predictions"]
+    card = metrics.model_scorecard(val, digits=None)
     ranked = card.select("model", "f1").collect()
     winner = sorted(ranked, key=lambda r: (-round(r["f1"], 3), r["model"]))[0]["model"]
     test_scored = ml.score(models[winner], test, winner)
@@ -195,15 +212,17 @@ def select_premium_model(spark: SparkSession, data_dir: str) -> SelectionReport:
              .join(test_card.select("model", *[F.col(c).alias(f"test_{c}") for c in
                                                ("accuracy", "precision", "recall", "f1")]),
                    "model", "left"))
-    importances = (ml.feature_importances(models[winner], FEATURES, winner, spark)
-                   if winner in ml.TREE_FAMILIES else None)
-    return SelectionReport(table, metrics.confusion_matrix(test_scored), importances,
-                           metrics.prediction_distribution(val))
+    tables = {"table": table, "confusion": metrics.confusion_matrix(test_scored),
+              "predictions": metrics.prediction_distribution(val)}
+    if winner in ml.TREE_FAMILIES:
+        tables["importances"] = ml.feature_importances(models[winner], FEATURES, winner, spark)
+    return SelectionReport(**{"importances": None, **write_report(tables, folder)})
 
 
-def premium_plan_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per family: validation F1 and accuracy, the selected family, and its test scores."""
-    return select_premium_model(spark, data_dir).table
+def premium_plan_selection(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Per family: validation F1 and accuracy, the selected family, and its test scores.
+    The winner's diagnostics are written to ``out``, a fresh folder by default."""
+    return select_premium_model(spark, data_dir, out or report_path(spark, "premium_selection")).table
 
 
 NOTEBOOK_MODELS = {
@@ -223,15 +242,17 @@ class NotebookModels:
     predictions: DataFrame
 
 
-def premium_classifier_notebook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation and test scores of the five fixed notebook models."""
-    return notebook_models(spark, data_dir).table
+def premium_classifier_notebook(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Validation and test scores of the five fixed notebook models; block usage and
+    prediction counts are written beside them to ``out``, a fresh folder by default."""
+    return notebook_models(spark, data_dir, out or report_path(spark, "premium_notebook")).table
 
 
-def notebook_models(spark: SparkSession, data_dir: str) -> NotebookModels:
+def notebook_models(spark: SparkSession, data_dir: str, folder: str) -> NotebookModels:
     """Random 80/10/10 split, features standardised with training mean and
     population deviation, five fixed models scored on validation and test; with
-    mean usage per block of 100 row ids and prediction counts per model."""
+    mean usage per block of 100 row ids and prediction counts per model. All are written
+    to ``folder`` under their names."""
     behavior = load_behavior(spark, data_dir)
     clean = clean_for_models(behavior)
     split = splits.assign_splits(clean, splits.EIGHTY_TEN_TEN, label=None)
@@ -247,16 +268,18 @@ def notebook_models(spark: SparkSession, data_dir: str) -> NotebookModels:
         model = ml.model_pipeline(spec, zf, n, scale=False).fit(train)
         for part in ("validation", "test"):
             s = ml.score(model, data.where(F.col("split") == part), family)
-            scored.append(s.withColumn("part", F.lit(part)))
-    allscored = reduce(DataFrame.unionByName, scored)
+            scored.append(s.select("model", "label", "prediction", F.lit(part).alias("part")))
+    train.unpersist()
+    allscored = write_report({"scored": reduce(DataFrame.unionByName, scored)}, folder)["scored"]
     cards = {p: metrics.model_scorecard(allscored.where(F.col("part") == p), digits=None)
              for p in ("validation", "test")}
     names = ("accuracy", "precision", "recall", "f1")
     table = (cards["validation"].select("model", *[F.col(c).alias(f"val_{c}") for c in names])
              .join(cards["test"].select("model", *[F.col(c).alias(f"test_{c}") for c in names]),
                    "model"))
-    return NotebookModels(table, block_cohort_usage(behavior),
-                          metrics.prediction_distribution(allscored.where(F.col("part") == "test")))
+    return NotebookModels(**write_report({
+        "table": table, "block_usage": block_cohort_usage(behavior),
+        "predictions": metrics.prediction_distribution(allscored.where(F.col("part") == "test"))}, folder))
 
 
 BASELINE_FEATURES = ["minutes", "messages", "mb_used", "usage_total"]
@@ -286,6 +309,7 @@ def baseline_scores(spark: SparkSession, data_dir: str, data: DataFrame | None =
     for family, spec in BASELINE_MODELS.items():
         models[family] = ml.model_pipeline(spec, zf, n, scale=False).fit(train)
         parts.append(ml.score(models[family], data.where(F.col("split") == "test"), family))
+    train.unpersist()
     return reduce(DataFrame.unionByName, parts), models
 
 
@@ -297,9 +321,9 @@ class BaselineReport:
     forest_top_features: DataFrame
 
 
-def baseline_report(spark: SparkSession, data_dir: str) -> BaselineReport:
+def baseline_report(spark: SparkSession, data_dir: str, folder: str) -> BaselineReport:
     """Baseline tree, forest and logistic models with the forest's ROC curve,
-    confusion matrix and five most important features."""
+    confusion matrix and five most important features, written to ``folder``."""
     data = baseline_frames(spark, data_dir)
     scored, models = baseline_scores(spark, data_dir, data)
     scored = materialize(scored)
@@ -311,10 +335,13 @@ def baseline_report(spark: SparkSession, data_dir: str) -> BaselineReport:
     # Importances of the standardised columns, reported under the feature names.
     importances = ml.feature_importances(models["random_forest"], BASELINE_FEATURES,
                                          "random_forest", spark)
-    return BaselineReport(card.join(aucs, "model", "left"), metrics.roc_curve(forest),
-                          metrics.confusion_matrix(forest), ml.top_features(importances, 5))
+    return BaselineReport(**write_report({
+        "table": card.join(aucs, "model", "left"), "forest_roc": metrics.roc_curve(forest),
+        "forest_confusion": metrics.confusion_matrix(forest),
+        "forest_top_features": ml.top_features(importances, 5)}, folder))
 
 
-def baseline_premium_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Baseline tree, forest and logistic models: test accuracy, F1 and ROC area."""
-    return baseline_report(spark, data_dir).table
+def baseline_premium_models(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Baseline tree, forest and logistic models: test accuracy, F1 and ROC area. The
+    forest's diagnostics are written to ``out``, a fresh folder by default."""
+    return baseline_report(spark, data_dir, out or report_path(spark, "baseline_models")).table

@@ -60,6 +60,11 @@ def output_dir(spark: SparkSession) -> str:
     return f"{warehouse.rstrip('/')}/tariffscope_exports"
 
 
+def report_path(spark: SparkSession, label: str) -> str:
+    """A fresh folder for the tables of one report run, beside the other exports."""
+    return f"{output_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
 def checkpoint_shared(df):
     """Materialise ``df`` in the shared checkpoint folder and continue from the copy.
 

@@ -32,6 +32,7 @@ def upsert_by_key(updates: DataFrame, path: str, keys: list[str], partition_col:
     """Replace rows of ``path`` whose ``keys`` appear in ``updates``; insert the rest."""
     spark = updates.sparkSession
     shared_dir(spark)
+    updates = updates.checkpoint(eager=True)  # read several times below
     touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
     if not touched:
         return
