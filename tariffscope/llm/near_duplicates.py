@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tariffscope.llm.components import connected_components
-from tariffscope.llm.storage import stored
+from tariffscope.llm.storage import Store, stored, temporary
 from tariffscope.llm.words import mix, text_blocks, word_hashes
 
 #: Minwise tokens kept of each set. Every tree starts at one of its own and picks others by path.
@@ -77,16 +77,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     sketches = stored(texts.mapInArrow(_sketcher(width), "id long, n_shingles long, high long, low long, minima array<int>"), "sketches")
     sets = stored(sketches.where("n_shingles > 0 and id is not null").groupBy("high", "low")
                   .agg(F.min(F.struct("id", "minima")).alias("s")).select("high", "low", "s.id", "s.minima"), "sets")
-    nodes = stored(_leaves(sets, percent), "nodes")
+    with temporary(docs.sparkSession) as kept:
+        nodes = stored(_leaves(sets, percent, kept), "nodes")
 
     def linked(partners: DataFrame) -> DataFrame:
         pairs = partners.where("id <> other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
-        return _confirmed(stored(_plausible(pairs, sets, percent), "pairs"), texts, width, percent)
+        with temporary(docs.sparkSession) as kept:
+            return stored(_confirmed(kept(_plausible(pairs, sets, percent), "pairs"), texts, width, percent, kept), "links")
 
-    links = stored(linked(nodes.select("id", F.col("pivot").alias("other"))), "links")
+    links = linked(nodes.select("id", F.col("pivot").alias("other")))
     groups = connected_components(links)
     for partners in (_second_pivots, _all_others):
-        more = stored(linked(partners(_with_groups(nodes, groups))), "links")
+        more = linked(partners(_with_groups(nodes, groups)))
         if not more.isEmpty():
             links = links.unionByName(more)
             groups = connected_components(links)
@@ -113,31 +115,31 @@ def _sketcher(width: int):
     return sketch
 
 
-def _leaves(sets: DataFrame, percent: int) -> DataFrame:
+def _leaves(sets: DataFrame, percent: int, kept: Store) -> DataFrame:
     """The final nodes of all trees as ``(node, id, pivot, second)``; sets that are alone in a node are left out."""
     members = sets.select("id", F.posexplode(F.slice("minima", 1, TREES)).alias("tree", "token")).select(
         F.xxhash64("tree", "token").alias("node"), "id")
     done = None
     for level in range(MOST_LEVELS):
-        members = stored(members, "members")
         size = (members.groupBy("node").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("id").alias("rank"), "id")).alias("p"),
                                              F.min(F.struct(F.xxhash64("node", "id").alias("rank"), "id")).alias("s"))
                 .where("n > 1").select("node", "n", F.col("p.id").alias("pivot"), F.col("s.id").alias("second")))
-        grouped = stored(members.join(size, "node"), "grouped")
+        grouped = kept(members.join(size, "node"), "grouped")
         small = grouped.where(F.col("n") <= SMALL_NODE).select("node", "id", "pivot", "second")
         done = small if done is None else done.unionByName(small)
         large = grouped.where(F.col("n") > SMALL_NODE)
         if large.isEmpty():
             return done
         pivots = sets.select(F.col("id").alias("pivot"), F.col("minima").alias("of_pivot"))
-        large = stored(large.join(sets.select("id", "minima"), "id").join(pivots, "pivot")
-                       .withColumn("agreement", _agreement(F.col("minima"), F.col("of_pivot"))).drop("of_pivot"), "large")
+        token = F.element_at("minima", (F.pmod("node", F.lit(MINIMA)) + 1).cast("int"))
+        large = kept(large.join(sets.select("id", "minima"), "id").join(pivots, "pivot").select(
+            "node", "id", "pivot", "second", _agreement(F.col("minima"), F.col("of_pivot")).alias("agreement"),
+            F.xxhash64("node", token).alias("branch")), "large")
         alike = large.groupBy("node").agg((F.avg("agreement") >= percent / 100 - SLACK).alias("alike"))
         large = large.join(alike, "node")
         settled = F.col("alike") | F.lit(level == MOST_LEVELS - 1)
         done = done.unionByName(large.where(settled).select("node", "id", "pivot", "second"))
-        token = F.element_at("minima", (F.pmod("node", F.lit(MINIMA)) + 1).cast("int"))
-        members = large.where(~settled).select(F.xxhash64("node", token).alias("node"), "id")
+        members = large.where(~settled).select(F.col("branch").alias("node"), "id")
     return done
 
 
@@ -173,10 +175,10 @@ def _all_others(known: DataFrame) -> DataFrame:
     return (outside.join(known, "node").where("of_other <> group and (group = of_pivot or other < id)").select("id", "other"))
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int, kept: Store) -> DataFrame:
     """The pairs whose full sets are similar enough."""
-    needed = stored(pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct(), "needed")
-    full = stored(texts.join(needed, "id", "left_semi").mapInArrow(_set_maker(width), "id long, shingles binary"), "shingles")
+    needed = kept(pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct(), "needed")
+    full = kept(texts.join(needed, "id", "left_semi").mapInArrow(_set_maker(width), "id long, shingles binary"), "shingles")
 
     def side(name: str) -> DataFrame:
         return full.select(F.col("id").alias(name), F.col("shingles").alias(f"of_{name}"))
