@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ TREES = 16
 #: Nodes up to this size aren't branched any more.
 SMALL_NODE = 8
 MOST_LEVELS = 12
+#: Chance at most that no tree keeps a pair of the least similarity together, even at the last level.
+MOST_MISSED = 0.001
 #: Pairs whose minima agree less often can't plausibly reach the least similarity (over four standard deviations).
 SLACK = 0.3
 
@@ -71,7 +74,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     node's path, until they are small or hold near copies only. In every such node, all are
     compared with one member, those that it doesn't reach with another, and those still
     outside with all, so that no link between groups is missed there. Links are confirmed on the full sets. A pair is
-    missed only if no tree keeps it together.
+    missed only if no tree keeps it together. Sets follow so many tokens at each level that
+    the chance of this is at most MOST_MISSED, however deep the trees get.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     sketches = stored(texts.mapInArrow(_sketcher(width), "id long, n_shingles long, high long, low long, minima array<int>"), "sketches")
@@ -115,10 +119,33 @@ def _sketcher(width: int):
     return sketch
 
 
+def missed(similarity: float, tokens: float, levels: int = MOST_LEVELS) -> float:
+    """The chance that every tree parts a pair, if sets follow ``tokens`` tokens on average at each level."""
+    whole, rest = int(tokens), tokens % 1
+    chance = 0.0
+    for equal in range(MINIMA + 1):  # so many minima of the pair agree, the same ones in all trees
+        share, together = equal / MINIMA, 1.0
+        for _ in range(levels - 1):
+            parted = 1 - share * together
+            together = 1 - parted ** whole * (1 - rest + rest * parted)
+        chance += comb(MINIMA, equal) * similarity ** equal * (1 - similarity) ** (MINIMA - equal) * (1 - share * together) ** TREES
+    return chance
+
+
+def tokens_followed(percent: int) -> float:
+    """The fewest tokens a level, in eighths, that keep the chance of a miss within MOST_MISSED."""
+    return next((n / 8 for n in range(8, 8 * MINIMA) if missed(percent / 100, n / 8) <= MOST_MISSED), float(MINIMA))
+
+
 def _leaves(sets: DataFrame, percent: int, kept: Store) -> DataFrame:
     """The final nodes of all trees as ``(node, id, pivot, second)``; sets that are alone in a node are left out."""
     members = sets.select("id", F.posexplode(F.slice("minima", 1, TREES)).alias("tree", "token")).select(
         F.xxhash64("tree", "token").alias("node"), "id")
+    tokens = tokens_followed(percent)
+    followed = F.lit(int(tokens)) + (F.pmod(F.shiftright("node", 8), F.lit(8)) < int(tokens % 1 * 8)).cast("int")
+    # Distinct places among the minima, chosen by the node.
+    branches = F.transform(F.sequence(F.lit(1), followed), lambda i: F.xxhash64(
+        "node", F.element_at("minima", (F.pmod(F.col("node") + 7 * i, F.lit(MINIMA)) + 1).cast("int"))))
     done = None
     for level in range(MOST_LEVELS):
         size = (members.groupBy("node").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("id").alias("rank"), "id")).alias("p"),
@@ -131,15 +158,14 @@ def _leaves(sets: DataFrame, percent: int, kept: Store) -> DataFrame:
         if large.isEmpty():
             return done
         pivots = sets.select(F.col("id").alias("pivot"), F.col("minima").alias("of_pivot"))
-        token = F.element_at("minima", (F.pmod("node", F.lit(MINIMA)) + 1).cast("int"))
         large = kept(large.join(sets.select("id", "minima"), "id").join(pivots, "pivot").select(
             "node", "id", "pivot", "second", _agreement(F.col("minima"), F.col("of_pivot")).alias("agreement"),
-            F.xxhash64("node", token).alias("branch")), "large")
+            branches.alias("branches")), "large")
         alike = large.groupBy("node").agg((F.avg("agreement") >= percent / 100 - SLACK).alias("alike"))
         large = large.join(alike, "node")
         settled = F.col("alike") | F.lit(level == MOST_LEVELS - 1)
         done = done.unionByName(large.where(settled).select("node", "id", "pivot", "second"))
-        members = large.where(~settled).select(F.col("branch").alias("node"), "id")
+        members = large.where(~settled).select(F.explode("branches").alias("node"), "id")
     return done
 
 
