@@ -39,9 +39,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that repeat ten or more words in a row of a benchmark item."""
+    """Drop documents that repeat ten or more words in a row of a benchmark item, exactly or nearly."""
     found = benchmark_overlap(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return _without(docs, found.where(F.size("hits") > 0))
+    return _without(docs, found.where((F.size("hits") > 0) | (F.size("near_hits") > 0)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

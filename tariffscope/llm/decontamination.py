@@ -18,18 +18,21 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(lower, _NOT_WORD), "")
 
 
-def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_col: str = "doc_id",
+def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, distance: int = 2, id_col: str = "doc_id",
                       text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """Find every place where a document repeats ``window`` consecutive words of a benchmark item.
+    """Find every place where a document repeats ``window`` consecutive words of a benchmark item, or nearly so.
 
-    Returns one row per row of ``docs``: ``(id, n_words, hits)``, where ``hits`` lists
+    Returns one row per row of ``docs``: ``(id, n_words, hits, near_hits)``, where ``hits`` lists
     ``(first, last, item)``: word positions from 0, both inclusive, inside which each word
     belongs to an occurring window. An item of fewer words must occur as a whole; an item
     without words, or a null one, never occurs. Repeated items and rows are allowed.
+    ``near_hits`` lists other places in the same form, where all but ``distance`` words of a
+    full window lie at most ``distance`` words from where they would in an exact copy.
 
     The index stores the positions of all benchmark terms in the corpus. Of each window, the
-    term with the shortest list is looked up, and its positions, shifted by its offset in
-    the item, are where the window may lie. The words around them then decide.
+    ``distance + 1`` terms with the shortest lists are looked up, as a near copy keeps one of
+    them at least. Their positions, shifted by their offsets in the item, are where the
+    window may lie. The words around them then decide.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     items = stored(benchmark.select(F.col(item_col).alias("item"), words(F.col(item_text_col)).alias("words"))
@@ -43,9 +46,10 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, i
     anchors = (item_terms.join(lengths, "term")
                .withColumn("start", F.explode(F.sequence(F.least(last_start, F.greatest(F.col("at") - window + 1, F.lit(0))),
                                                          F.least(last_start, F.col("at")))))
-               .groupBy("item_key", "start").agg(F.min(F.struct("n", "at", "term")).alias("rarest"), F.count("*").alias("present"),
+               .groupBy("item_key", "start").agg(F.sort_array(F.collect_list(F.struct("n", "at", "term"))).alias("rarest"), F.count("*").alias("present"),
                                                  F.first("n_words").alias("n_words"))
-               .where(F.col("present") == F.least("n_words", F.lit(window)))  # else a word of it is nowhere in the corpus
+               .where(F.col("present") >= F.when(F.col("n_words") < window, F.col("n_words")).otherwise(window - distance))  # else too few of its words are in the corpus
+               .select("item_key", F.explode(F.slice("rarest", 1, distance + 1)).alias("rarest"))
                .select("item_key", "rarest.at", "rarest.term").distinct())
     before = F.least("at", F.lit(window - 1))
     around = anchors.join(items, "item_key").select(
@@ -64,13 +68,46 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, i
         def extend(c: Column) -> Column:
             return F.struct((c["position"] - run(words_, c["left"], c["position"], -1)).alias("first"),
                             (c["position"] + run(words_, c["right"], c["position"], 1)).alias("last"),
-                            c["item"].alias("item"), c["needed"].alias("needed"))
+                            c["item"].alias("item"), c["needed"].alias("needed"), c.alias("candidate"))
 
-        found = F.filter(F.transform("candidates", extend), lambda h: h["last"] - h["first"] + 1 >= h["needed"])
-        hits = F.transform(found, lambda h: F.struct(h["first"].alias("first"), h["last"].alias("last"), h["item"].alias("item")))
-        return F.struct(F.size(words_).cast("long").alias("n_words"), F.coalesce(hits, F.array()).alias("hits"))
+        def enough_around(c: Column) -> Column:
+            """Whether the text around the position holds enough words of the item, in any order."""
+            start = F.greatest(c["position"] - F.size(c["left"]) - distance, F.lit(0))
+            around = F.slice(words_, start + 1, F.size(c["left"]) + F.size(c["right"]) + 1 + 2 * distance)
+            held = F.filter(F.concat(c["left"], c["right"]), lambda word: F.array_contains(around, word))
+            return F.size(held) + 1 >= window - distance
+
+        def near(c: Column) -> Column:
+            """The first window around the position that nearly occurs; null if none does."""
+            start = c["position"] - F.size(c["left"])
+            expected = F.concat(F.reverse(c["left"]), F.array(F.get(words_, c["position"])), c["right"])
+
+            def in_place(word: Column, i: Column) -> Column:
+                low = F.greatest(start + i - distance, F.lit(0))
+                return F.array_contains(F.slice(words_, low + 1, F.greatest(start + i + distance + 1 - low, F.lit(0))), word).cast("int")
+
+            def first_window(present: Column) -> Column:
+                starts = F.sequence(F.lit(0), F.greatest(F.size(present) - window, F.lit(0)))
+                enough = F.filter(starts, lambda s: F.aggregate(F.slice(present, s + 1, window), F.lit(0), lambda n, x: n + x) >= window - distance)
+                return F.when(F.size(present) >= window, F.get(enough, F.lit(0)))
+
+            at = start + F.transform(F.array(F.transform(expected, in_place)), first_window)[0]
+            return F.struct(F.greatest(at, F.lit(0)).alias("first"), F.least(at + window, F.size(words_)).alias("end"), at.alias("at"), c["item"].alias("item"))
+
+        def is_whole(h: Column) -> Column:
+            return h["last"] - h["first"] + 1 >= h["needed"]
+
+        def sorted_out(extended: Column) -> Column:
+            hits = F.transform(F.filter(extended, is_whole), lambda h: F.struct(h["first"].alias("first"), h["last"].alias("last"), h["item"].alias("item")))
+            others = F.filter(extended, lambda h: ~is_whole(h) & enough_around(h["candidate"]))
+            close = F.filter(F.transform(others, lambda h: near(h["candidate"])), lambda h: h["at"].isNotNull())
+            near_hits = F.transform(close, lambda h: F.struct(h["first"].alias("first"), (h["end"] - 1).alias("last"), h["item"].alias("item")))
+            return F.struct(F.size(words_).cast("long").alias("n_words"), F.coalesce(F.array_distinct(hits), F.array()).alias("hits"),
+                            F.coalesce(F.array_distinct(near_hits), F.array()).alias("near_hits"))
+
+        return F.transform(F.array(F.transform("candidates", extend)), sorted_out)[0]
 
     # As the variable of a lambda, the words are split once per text, not once per use.
     result = F.transform(F.array(words(F.col("text"))), located)[0]
     return (texts.join(candidates, "id", "left").select(F.col("id").alias(id_col), result.alias("result"))
-            .select(id_col, "result.n_words", "result.hits"))
+            .select(id_col, "result.n_words", "result.hits", "result.near_hits"))

@@ -71,13 +71,14 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document repeats ten or more words in a row of a benchmark item."""
+    """How much of each document repeats ten or more words in a row of a benchmark item, and how many items it nearly repeats."""
     found = benchmark_overlap(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
     places = F.flatten(F.transform("hits", lambda h: F.sequence(h["first"], h["last"])))
     items = F.array_sort(F.array_distinct(F.transform("hits", lambda h: h["item"].cast("string"))))
     n_hit = F.size(F.array_distinct(places)).cast("long")
     return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
-                        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+                        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
+                        F.size(F.array_distinct(F.transform("near_hits", lambda h: h["item"]))).cast("long").alias("n_near_items"))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
