@@ -15,7 +15,10 @@ from tariffscope.llm.storage import stored
 #: Vectors per shard at most; up to LEAST_SHARDS times as many, the number of shards stays the same.
 SHARD_ROWS = 250_000
 LEAST_SHARDS = 8
-AUDITED = 128
+#: Queries with links that an audit needs: if none of so many misses any, recall is RECALL or more with 95 % confidence.
+AUDITED = 600
+#: Queries compared with a whole shard at once.
+BLOCK = 128
 RECALL = 0.995
 _ROUNDING = 1e-5
 
@@ -28,9 +31,10 @@ def similar_embeddings(vectors: DataFrame, least: float = 0.9, id_col: str = "ve
     components is linked with nothing, and so are vectors of different lengths. Ids should be unique.
 
     Each shard gets a graph, and the vectors of every shard are searched in all graphs.
-    Found pairs are confirmed in double precision. For a sample of each search, all vectors
-    of the shard are compared, too; while the search misses more than 0.5 % of those links,
-    it is repeated with wider beams. Links within a shard are merged into groups there, so
+    Found pairs are confirmed in double precision. For a sample of each search that holds
+    enough vectors with links, all vectors of the shard are compared, too; while the search
+    misses more than 0.5 % of a vector's links on average, it is repeated with wider beams.
+    Where links are too rare for such a sample, all vectors are compared. Links within a shard are merged into groups there, so
     that a vector passes on one link for each group it touches, not for each member.
     """
     rows = stored(vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector")), "vectors")
@@ -54,19 +58,46 @@ def similar_embeddings(vectors: DataFrame, least: float = 0.9, id_col: str = "ve
 
 
 def _links(graph, unit: np.ndarray, queries: np.ndarray, least: float, beam: int = 32) -> tuple[np.ndarray, np.ndarray]:
-    """Confirmed pairs (query, vector), searched with wider and wider beams until an audit passes."""
-    sample = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
-    truth = int(np.count_nonzero(queries[sample] @ unit.T >= least))
+    """Confirmed pairs (query, vector), searched with wider and wider beams until an audit passes.
 
-    def confirmed(of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        left, right = graph.within(of, least - _ROUNDING, beam)
-        exact = np.concatenate([np.einsum("ij,ij->i", of[left[i: i + 65536]], unit[right[i: i + 65536]])
+    The audit holds the search against AUDITED queries that are known to have links, and
+    takes the mean of their recalls. Where so few have links that all were compared, or the
+    widest beam fails, the pairs come from comparing all.
+    """
+    def confirmed(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        exact = np.concatenate([np.einsum("ij,ij->i", queries[left[i: i + 65536]], unit[right[i: i + 65536]])
                                 for i in range(0, max(1, len(left)), 65536)])
         return left[exact >= least], right[exact >= least]
 
-    while len(confirmed(queries[sample])[0]) < RECALL * truth and beam < len(unit):
+    def compared(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        left, right = np.nonzero(queries[block] @ unit.T >= least - _ROUNDING)
+        return confirmed(block[left], right)
+
+    def searched(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        left, right = graph.within(queries[block], least - _ROUNDING, beam)
+        return confirmed(block[left], right)
+
+    def counts(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Links per query, without those of a vector to itself."""
+        return np.bincount(left[left != right] if queries is unit else left, minlength=len(queries))
+
+    order = np.random.default_rng(len(queries)).permutation(len(queries))
+    blocks = [order[i: i + BLOCK] for i in range(0, len(order), BLOCK)]
+    pairs, truth = [], np.zeros(len(queries), np.int64)
+    for block in blocks:
+        pairs.append(compared(block))
+        truth += counts(*pairs[-1])
+        if np.count_nonzero(truth) >= AUDITED:
+            break
+    linked = np.flatnonzero(truth)
+    while len(pairs) < len(blocks):
+        if np.mean(counts(*searched(linked))[linked] / truth[linked]) >= RECALL:
+            return searched(np.arange(len(queries)))
+        if beam >= len(unit):
+            pairs += [compared(block) for block in blocks[len(pairs):]]
         beam *= 2
-    return confirmed(queries)
+    left, right = zip(*pairs)
+    return np.concatenate(left), np.concatenate(right)
 
 
 def _builder(least: float):
