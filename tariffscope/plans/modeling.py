@@ -49,7 +49,7 @@ SINGLE_FAMILY = {
     "linear_svm": ml.ModelSpec("linear_svm", C=1.0, balanced=True),
 }
 
-# The wide search: 32 candidates. Boosting and deep forests take hours on large tables.
+# Tuning grids per family for model selection (C for linear families): 32 candidates. Boosting and deep forests take hours on large tables.
 FULL_GRIDS = {
     "decision_tree": {"maxDepth": [4, 6, 8, ml.UNLIMITED_DEPTH], "minInstancesPerNode": [1, 2, 5]},
     "random_forest": {"numTrees": [200, 400], "maxDepth": [10, 20, ml.UNLIMITED_DEPTH]},
@@ -57,14 +57,6 @@ FULL_GRIDS = {
     "logistic_regression": {"C": [0.5, 1.0, 2.0]},
     "linear_svm": {"C": [0.5, 1.0, 2.0]},
 }
-# Compact tuning grids per family for model selection (C for linear families).
-SELECTION_GRIDS = {
-    "decision_tree": {"maxDepth": [4, 8], "minInstancesPerNode": [2]},
-    "random_forest": {"numTrees": [50], "maxDepth": [10, 20]},
-    "gradient_boosting": {"maxIter": [30], "stepSize": [0.1, 0.3], "maxDepth": [3]},
-    "logistic_regression": {"C": [0.5, 2.0]},
-    "linear_svm": {"C": [0.5, 2.0]},
-}
 
 
 def training_frames(spark: SparkSession, data_dir: str, seed: int = 42):
@@ -164,7 +156,9 @@ def _tune(train: DataFrame, family: str, grid: dict[str, list], folds: int):
     then fitted again with the scale of all rows.
     """
     if family not in ml.LINEAR_FAMILIES:
-        return ml.grid_search(train, ml.ModelSpec(family), grid, FEATURES, folds, parallelism=4)[0].bestModel
+        # Deep 400-tree forests are large; fit one candidate at a time.
+        parallelism = 1 if family == "random_forest" else 4
+        return ml.grid_search(train, ml.ModelSpec(family), grid, FEATURES, folds, parallelism=parallelism)[0].bestModel
     n = train.count() * (folds - 1) / folds
     scaled = {"regParam": [1.0 / (c * n) for c in grid["C"]]}
     _, rows = ml.grid_search(train, ml.ModelSpec(family, balanced=True), scaled, FEATURES, folds, parallelism=4)
@@ -183,15 +177,14 @@ class SelectionReport:
 
 
 def select_premium_model(spark: SparkSession, data_dir: str, folder: str,
-                         grids: dict[str, dict[str, list]] | None = None, folds: int = 3) -> SelectionReport:
+                         grids: dict[str, dict[str, list]] | None = None, folds: int = 5) -> SelectionReport:
     """Tune the families of ``grids`` by cross-validated positive-class F1, pick the best on
     validation F1 (rounded to three places; ties go to the first name), and
     report the winner on test with its confusion matrix and, for tree families,
     its feature importances; prediction counts cover every family on validation.
 
-    ``grids`` are SELECTION_GRIDS by default; pass FULL_GRIDS and five folds for the wide
-    search. All tables are written to ``folder`` under their names."""
-    grids = grids or SELECTION_GRIDS
+    ``grids`` are FULL_GRIDS by default; pass smaller ones for a quick trial. All tables are written to ``folder`` under their names."""
+    grids = grids or FULL_GRIDS
     split, train = training_frames(spark, data_dir)
     folded = materialize(splits.assign_folds(train, folds)).persist()
     models = {f: _tune(folded, f, grid, folds) for f, grid in grids.items()}

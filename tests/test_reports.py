@@ -1,5 +1,7 @@
 """Report jobs write every table that goes with their result, and each can be read back."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +52,19 @@ def test_one_extreme_score_does_not_crowd_a_range(spark):
     assert all(upper["lo"] > lower["hi"] for upper, lower in zip(rows, rows[1:]))
 
 
+def test_model_selection_tries_all_candidates_by_default(spark, data_root, tmp_path, monkeypatch):
+    tried = {}
+
+    def tune(train, family, grid, folds):
+        tried[family] = (grid, folds)
+        return modeling.fit_family(train, modeling.ml.ModelSpec("decision_tree", {"maxDepth": 2}))
+
+    monkeypatch.setattr(modeling, "_tune", tune)
+    assert modeling.premium_plan_selection(spark, f"{data_root}/sf0.001", str(tmp_path / "selection")).count() == 5
+    assert tried == {family: (grid, 5) for family, grid in modeling.FULL_GRIDS.items()}
+    assert sum(math.prod(map(len, grid.values())) for grid, _ in tried.values()) == 32
+
+
 def test_model_selection_stores_the_winners_diagnostics(spark, data_root, tmp_path):
     grids = {"decision_tree": {"maxDepth": [3, 5]}, "random_forest": {"numTrees": [5]}, "logistic_regression": {"C": [0.5, 2.0]}}
     report = modeling.select_premium_model(spark, f"{data_root}/sf0.001", str(tmp_path / "selection"), grids, folds=2)
