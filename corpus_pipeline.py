@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the one before it kept and returns those that it keeps,
 in the same columns; the last one returns the index of the token files. ``run`` applies them
-all. Rows without a ``doc_id`` pass the filters and are left out of the mix.
+all. Rows without a ``doc_id`` pass the other filters, but copies among them don't
+pass the near-duplicate stage; the mix leaves them out.
 """
 
 from __future__ import annotations
@@ -33,9 +34,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return _without(docs, scores.where(F.col("score") >= MOST_TOXIC))
 
 
+def one_per_id(docs: DataFrame) -> DataFrame:
+    """Keep one row per ``doc_id`` and add its ``key``: the id or, without one, a hash of the text beyond all ids."""
+    keyed = docs.withColumn("key", F.coalesce("doc_id", F.xxhash64("text").bitwiseAND((1 << 62) - 1) + (1 << 62)))
+    repeated = stored(keyed.groupBy("key").count().where("count > 1").select("key"), "repeated")
+    first = stored(keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"]), "first-rows")
+    return keyed.join(repeated, "key", "left_anti").unionByName(first)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs).where("doc_id <> component_id"))
+    """Keep the document with the smallest id of each group of near duplicates, and one row per id."""
+    single = one_per_id(docs)
+    copies = near_duplicates(single, id_col="key").where("key <> component_id").select("key")
+    return single.join(stored(copies, "rejected"), "key", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
