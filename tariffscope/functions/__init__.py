@@ -11,8 +11,10 @@ from tariffscope.functions.billing import (
 from tariffscope.functions.dates import (
     DATE_TEXT_PATTERN,
     month_index,
+    month_of_index,
     month_of_year,
     parse_date,
+    valid_date,
     valid_date_text,
     year_month,
 )
@@ -20,7 +22,7 @@ from tariffscope.functions.numeric import coerce_numeric, exact_sum, nan_to_null
 
 __all__ = [
     "DATE_TEXT_PATTERN", "ROUNDING_RULES", "billable_minutes", "coerce_numeric",
-    "exact_sum", "month_index", "month_of_year", "nan_to_null", "overage",
+    "exact_sum", "month_index", "month_of_index", "month_of_year", "nan_to_null", "overage",
     "parse_date", "round_half_even", "round_half_up", "usage_total",
-    "valid_date_text", "year_month",
+    "valid_date", "valid_date_text", "year_month",
 ]

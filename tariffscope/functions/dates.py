@@ -48,6 +48,18 @@ def month_index(month: Column | str, base_year: int = 2018) -> Column:
     return (year - F.lit(base_year)) * 12 + num
 
 
+def month_of_index(index: Column | str, base_year: int = 2018) -> Column:
+    """The ``YYYY-MM`` key of a running month number; undoes ``month_index``."""
+    n = _col(index) - 1
+    return F.format_string("%04d-%02d", (F.floor(n / 12) + base_year).cast("int"), (F.pmod(n, F.lit(12)) + 1).cast("int"))
+
+
+def valid_date(text: Column | str) -> Column:
+    """The calendar day of valid date text, time of day ignored, else NULL."""
+    t = _col(text)
+    return F.when(valid_date_text(t), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
+
+
 def parse_date(text: Column | str, fmt: str = "yyyy-MM-dd", strict: bool = False) -> Column:
     """Parse date text with ``fmt``. Bad input becomes NULL, or fails the job when strict."""
     t = _col(text)

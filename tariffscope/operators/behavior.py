@@ -34,6 +34,12 @@ def deduplicate(df: DataFrame, values=VALUE_COLUMNS, key: str | None = "user_id"
             .select(key, *values))
 
 
+def one_per_subscriber(df: DataFrame) -> DataFrame:
+    """One row per ``user_id``; its rows are copies (where they differ, the least is kept)."""
+    rest = [c for c in df.columns if c != "user_id"]
+    return df.groupBy("user_id").agg(F.min(F.struct(*rest)).alias("_row")).select("user_id", "_row.*").select(*df.columns)
+
+
 def complete(cols) -> F.Column:
     """True when none of ``cols`` is NULL or NaN."""
     def ok(c):

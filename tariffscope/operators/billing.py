@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tariffscope.functions.billing import overage, round_half_even
+from tariffscope.functions.numeric import coerce_numeric
 from tariffscope.operators.usage import usage_by_user_month
 from tariffscope.sources.tables import UsageTables
 
@@ -37,9 +38,10 @@ def attach_users(usage: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def tariff_terms(plans: DataFrame) -> DataFrame:
-    """The tariff table projected to its name and the seven typed terms."""
+    """The tariff table projected to its name and the seven typed terms; a term that isn't
+    a number is NULL, which bills as 0."""
     return plans.select(F.col("plan_name"),
-                        *[F.col(c).cast(t).alias(c) for c, t in TARIFF_COLUMNS.items()])
+                        *[coerce_numeric(c, None).try_cast(t).alias(c) for c, t in TARIFF_COLUMNS.items()])
 
 
 def attach_plans(df: DataFrame, plans: DataFrame, plan_col: str = "plan") -> DataFrame:
@@ -78,7 +80,7 @@ def calculate_revenue(df: DataFrame, digits: int | None = 2) -> DataFrame:
 
 
 def user_month_plans(tables: UsageTables, rounding: str = "none",
-                     month_key: str = "year_month", count_mode: str = "rows") -> DataFrame:
+                     month_key: str = "year_month", count_mode: str = "auto") -> DataFrame:
     """Merged usage with plan, city and tariff terms (NULL where nothing matches)."""
     usage = usage_by_user_month(tables.calls, tables.messages, tables.internet,
                                 rounding, month_key, count_mode)
@@ -88,7 +90,7 @@ def user_month_plans(tables: UsageTables, rounding: str = "none",
 
 
 def bill_user_months(tables: UsageTables, rounding: str = "none", month_key: str = "year_month",
-                     digits: int | None = 2, count_mode: str = "rows") -> DataFrame:
+                     digits: int | None = 2, count_mode: str = "auto") -> DataFrame:
     """The billed subscriber-month table (``FEATURE_COLUMNS``).
 
     One row per (user_id, month) with any call, message or session; every

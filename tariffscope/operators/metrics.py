@@ -15,7 +15,8 @@ from tariffscope.functions.billing import round_half_even
 from tariffscope.session import checkpoint_shared
 
 
-def _ratio(num: Column, den: Column) -> Column:
+def ratio(num: Column, den: Column) -> Column:
+    """``num / den`` as a double; 0/0 is 0."""
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 
 
@@ -27,13 +28,13 @@ def _cells(label: str, prediction: str):
 
 def _scores(prefix: str = "") -> list[Column]:
     tp, fp, fn, tn = (F.col(c) for c in ("tp", "fp", "fn", "tn"))
-    precision = _ratio(tp, tp + fp)
-    recall = _ratio(tp, tp + fn)
+    precision = ratio(tp, tp + fp)
+    recall = ratio(tp, tp + fn)
     return [
-        _ratio(tp + tn, tp + tn + fp + fn).alias(f"{prefix}accuracy"),
+        ratio(tp + tn, tp + tn + fp + fn).alias(f"{prefix}accuracy"),
         precision.alias(f"{prefix}precision"),
         recall.alias(f"{prefix}recall"),
-        _ratio(2 * tp, 2 * tp + fp + fn).alias(f"{prefix}f1"),
+        ratio(2 * tp, 2 * tp + fp + fn).alias(f"{prefix}f1"),
     ]
 
 
@@ -54,10 +55,10 @@ def classification_report(scored: DataFrame, label: str = "label",
     c = scored.agg(*_cells(label, prediction))
     tp, fp, fn, tn = (F.col(x) for x in ("tp", "fp", "fn", "tn"))
     n = tp + fp + fn + tn
-    p1, r1, f1_1 = _ratio(tp, tp + fp), _ratio(tp, tp + fn), _ratio(2 * tp, 2 * tp + fp + fn)
-    p0, r0, f1_0 = _ratio(tn, tn + fn), _ratio(tn, tn + fp), _ratio(2 * tn, 2 * tn + fn + fp)
+    p1, r1, f1_1 = ratio(tp, tp + fp), ratio(tp, tp + fn), ratio(2 * tp, 2 * tp + fp + fn)
+    p0, r0, f1_0 = ratio(tn, tn + fn), ratio(tn, tn + fp), ratio(2 * tn, 2 * tn + fn + fp)
     s0, s1 = tn + fp, tp + fn
-    w0, w1 = _ratio(s0, n), _ratio(s1, n)
+    w0, w1 = ratio(s0, n), ratio(s1, n)
 
     def row(name, p, r, f, s):
         return F.struct(F.lit(name).alias("label"), p.cast("double").alias("precision"),
@@ -66,7 +67,7 @@ def classification_report(scored: DataFrame, label: str = "label",
     return c.select(F.explode(F.array(
         row("0", p0, r0, f1_0, s0),
         row("1", p1, r1, f1_1, s1),
-        row("accuracy", F.lit(None), F.lit(None), _ratio(tp + tn, n), n),
+        row("accuracy", F.lit(None), F.lit(None), ratio(tp + tn, n), n),
         row("macro avg", (p0 + p1) / 2, (r0 + r1) / 2, (f1_0 + f1_1) / 2, n),
         row("weighted avg", p0 * w0 + p1 * w1, r0 * w0 + r1 * w1, f1_0 * w0 + f1_1 * w1, n),
     )).alias("r")).select("r.*")

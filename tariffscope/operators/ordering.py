@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tariffscope.session import checkpoint_shared
+
 # 65,536 buckets keep each bucket's sort small even for tens of billions of rows,
 # while the bucket-count table stays small enough to broadcast.
 DEFAULT_BUCKETS = 1 << 16
@@ -46,6 +48,25 @@ def positions(df: DataFrame, strata: list[str], order: list[Column], bucket: Col
             .drop("_bucket", "_offset"))
 
 
+def running_sums(df: DataFrame, order: list[Column], measures: dict[str, str]) -> DataFrame:
+    """Add, for each ``measures`` entry (new column: summed column), the sum over all rows
+    that come before this one in ``order``, and ``<new column>_total`` over the whole table.
+
+    ``order`` must break all ties. Rows are dealt to ranges of about equally many rows; the
+    ranges come from a sample, so they are stored once, in the shared checkpoint folder. Range
+    totals are prefix-summed in a table of one row per range.
+    """
+    ranges = checkpoint_shared(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    totals = ranges.groupBy("_range").agg(*[F.sum(c).alias(f"_{name}") for name, c in measures.items()])
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_range", *[F.coalesce(F.sum(f"_{name}").over(before), F.lit(0)).alias(f"_{name}") for name in measures],
+                            *[F.sum(f"_{name}").over(Window.partitionBy()).alias(f"{name}_total") for name in measures])
+    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (ranges.join(offsets, "_range")
+            .withColumns({name: F.col(f"_{name}") + F.coalesce(F.sum(c).over(within), F.lit(0)) for name, c in measures.items()})
+            .drop("_range", *[f"_{name}" for name in measures]))
+
+
 def assign_row_ids(df: DataFrame, name: str = "user_id") -> DataFrame:
     """Number the rows of a freshly read file source 0, 1, 2, ... in file order.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tariffscope.functions.billing import billable_minutes
 from tariffscope.functions.dates import month_of_year, year_month
-from tariffscope.functions.numeric import EXACT_SUM_TYPE, nan_to_null
+from tariffscope.functions.numeric import EXACT_SUM_TYPE, coerce_numeric, exact_sum, nan_to_null
 
 MONTH_KEYS = ("year_month", "month_of_year")
 KEY = ["user_id", "month"]
@@ -49,24 +49,30 @@ def call_records(calls: DataFrame, rounding: str = "none", month_key: str = "yea
     )
 
 
-def message_records(messages: DataFrame, count_mode: str = "rows", month_key: str = "year_month",
-                    date_col: str = "date_text") -> DataFrame:
-    """One row per message record with the count it contributes.
+def messages_counted(messages: DataFrame, count_mode: str = "auto") -> Column:
+    """How many messages a row of ``messages`` stands for.
 
-    ``rows`` counts every row; ``id`` counts rows with a non-NULL id; ``sum`` adds
-    a per-row ``messages`` count column when the export has one.
+    ``rows`` counts every row; ``id`` counts rows with a non-NULL id; ``sum`` takes the
+    per-row ``messages`` count column of exports that are counted already. ``auto`` is
+    ``sum`` where that column exists, else ``rows``.
     """
+    if count_mode == "auto":
+        count_mode = "sum" if "messages" in messages.columns else "rows"
     if count_mode == "rows":
-        sent = F.lit(1).cast("bigint")
-    elif count_mode == "id":
-        sent = F.when(F.col("id").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("bigint")
-    elif count_mode == "sum":
-        sent = F.col("messages").cast("bigint")
-    else:
-        raise ValueError(f"unknown message count mode {count_mode!r}")
+        return F.lit(1).cast("bigint")
+    if count_mode == "id":
+        return F.when(F.col("id").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("bigint")
+    if count_mode == "sum":
+        return F.col("messages").cast("bigint")
+    raise ValueError(f"unknown message count mode {count_mode!r}")
+
+
+def message_records(messages: DataFrame, count_mode: str = "auto", month_key: str = "year_month",
+                    date_col: str = "date_text") -> DataFrame:
+    """One row per message record with the count it contributes (see ``messages_counted``)."""
     return messages.select(
         F.col("user_id"), month_column(date_col, month_key).alias("month"),
-        sent.alias("messages_sent"))
+        messages_counted(messages, count_mode).alias("messages_sent"))
 
 
 def data_records(internet: DataFrame, month_key: str = "year_month",
@@ -112,7 +118,7 @@ def monthly_minutes(calls: DataFrame, rounding: str = "none",
     return rollup(call_records(calls, rounding, month_key))
 
 
-def monthly_messages(messages: DataFrame, count_mode: str = "rows",
+def monthly_messages(messages: DataFrame, count_mode: str = "auto",
                      month_key: str = "year_month") -> DataFrame:
     """Messages sent per subscriber and month (``messages_sent``)."""
     return rollup(message_records(messages, count_mode, month_key))
@@ -129,27 +135,31 @@ def monthly_call_count(calls: DataFrame, month_key: str = "year_month") -> DataF
             .groupBy(*KEY).agg(F.count(F.lit(1)).alias("calls_made")))
 
 
-def monthly_rollup(df: DataFrame, date_col: str, value: str | None, agg: str = "sum",
-                   key: str = "user_id", month_key: str = "year_month",
-                   alias: str | None = None) -> DataFrame:
-    """Any named aggregate (``sum``, ``count``, ``avg``, ``min``, ``max``) of ``value``
-    by ``key`` and month of ``date_col``; rows with a NULL key are dropped."""
-    fn = {"sum": F.sum, "count": F.count, "avg": F.avg, "min": F.min, "max": F.max}[agg]
-    if value is None:
-        target = F.lit(1)
-    elif dict(df.dtypes).get(value) in ("double", "float"):
-        target = nan_to_null(F.col(value))
-    else:
-        target = F.col(value)
+def monthly_rollup(df: DataFrame, date_col: str, value: str, aggregates: dict[str, str],
+                   key: str = "user_id", month_key: str = "year_month") -> DataFrame:
+    """Aggregate any measure by ``key`` and the month of ``date_col``, in one pass.
+
+    ``aggregates`` maps output columns to ``rows`` (all rows of the group), ``sum``, ``mean``,
+    ``min`` or ``max`` of ``value``. NULL and NaN values are skipped, as is text that isn't a
+    number. Where none is left, the sum is 0 and the others are NULL. Sums are exact, so
+    results don't depend on partitioning. Rows with a NULL key are dropped; unreadable dates
+    give one NULL month per key.
+    """
+    v = F.col("_value")
+    known = {"rows": F.count(F.lit(1)), "sum": exact_sum(v), "min": F.min(v), "max": F.max(v),
+             "mean": F.try_divide(exact_sum(v), F.count(v).cast("double"))}
+    unknown = sorted(set(aggregates.values()) - set(known))
+    if unknown:
+        raise ValueError(f"unknown aggregates {unknown}; expected some of {sorted(known)}")
     return (df.where(F.col(key).isNotNull())
             .select(F.col(key), month_column(date_col, month_key).alias("month"),
-                    target.alias("_v"))
-            .groupBy(key, "month").agg(fn("_v").alias(alias or f"{agg}_{value or 'rows'}")))
+                    coerce_numeric(value, None).alias("_value"))
+            .groupBy(key, "month").agg(*[known[a].alias(name) for name, a in aggregates.items()]))
 
 
 def usage_by_user_month(calls: DataFrame, messages: DataFrame, internet: DataFrame,
                         rounding: str = "none", month_key: str = "year_month",
-                        count_mode: str = "rows") -> DataFrame:
+                        count_mode: str = "auto") -> DataFrame:
     """Merged monthly usage of standardised usage tables in one aggregation."""
     return merge_usage(call_records(calls, rounding, month_key),
                        message_records(messages, count_mode, month_key),

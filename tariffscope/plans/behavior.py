@@ -47,6 +47,11 @@ def retention_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.retention_comparison(churn_rates(spark, data_dir))
 
 
+def churn_by_usage_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn share per tenth of subscribers by usage."""
+    return churn.churn_by_usage_decile(load_behavior(spark, data_dir))
+
+
 # --- cleaning --------------------------------------------------------------
 
 def deduplicate_behavior(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tariffscope.operators import billing, distributions, hypothesis, revenue
+from tariffscope.operators import allowances, billing, distributions, hypothesis, refunds, repricing, revenue
 from tariffscope.operators.billing import bill_user_months
 from tariffscope.functions.billing import billable_minutes
 from tariffscope.functions.numeric import EXACT_SUM_TYPE, exact_sum
@@ -17,6 +17,7 @@ from tariffscope.operators.usage import (
     merge_usage,
     message_records,
     month_column,
+    usage_by_user_month,
 )
 from tariffscope.session import output_dir, report_path
 from tariffscope.sources.files import write_csv, write_parquet, write_report
@@ -163,6 +164,22 @@ def user_month_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.user_month_plans(load_usage_tables(spark, data_dir))
 
 
+def resent_record_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscriber-months billed for records that were sent more than once, with their refunds."""
+    return refunds.resent_record_refunds(load_usage_tables(spark, data_dir))
+
+
+def allowance_exceeded_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day in each month on which a subscriber began to pay beyond an allowance."""
+    return allowances.allowance_exceeded_dates(load_usage_tables(spark, data_dir))
+
+
+def cheapest_plan_per_subscriber(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subscriber's cheapest tariff for the usage so far, and what switching would save."""
+    t = load_usage_tables(spark, data_dir)
+    return repricing.cheapest_plans(usage_by_user_month(t.calls, t.messages, t.internet), t.users, t.plans)
+
+
 def touched_keys(new: UsageTables) -> DataFrame:
     """Distinct (user_id, month) pairs that new usage records fall into."""
     parts = [call_records(new.calls), message_records(new.messages), data_records(new.internet)]

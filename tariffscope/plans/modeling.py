@@ -12,10 +12,15 @@ from tariffscope.operators import metrics, splits
 from tariffscope.operators import models as ml
 from tariffscope.operators.behavior import (
     FEATURES,
+    VALUE_COLUMNS,
     block_cohort_usage,
     clean_for_models,
+    complete,
+    one_per_subscriber,
     with_usage_total,
 )
+from tariffscope.operators.ordering import running_sums
+from tariffscope.operators.thresholds import choose_threshold
 from tariffscope.plans.behavior import clean_split, load_behavior
 from tariffscope.session import checkpoint_shared, report_path
 from tariffscope.sources.files import write_report
@@ -127,13 +132,62 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 def premium_probability_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random-forest (100 trees, depth 10) probability of the premium label per test row."""
     split, train = training_frames(spark, data_dir)
-    model = fit_family(train, ml.ModelSpec("random_forest", {"numTrees": 100, "maxDepth": 10}))
+    model = fit_family(train, FOREST_FOR_SCORES)
     scored = ml.score(model, split.where(F.col("split") == "test"), "random_forest")
     return scored.select("user_id", F.col("is_ultra").cast("int").alias("is_ultra"),
                          F.col("score").alias("probability"),
                          (F.col("score") > 0.5).cast("int").alias("prediction"))
 
 
+FOREST_FOR_SCORES = ml.ModelSpec("random_forest", {"numTrees": 100, "maxDepth": 10})
+
+
+def tune_premium_threshold(spark: SparkSession, data_dir: str, max_drop: float = 0.05) -> DataFrame:
+    """Validation scores of each probability threshold, and the test scores of the one that
+    finds the most premium subscribers while precision drops by ``max_drop`` at most."""
+    split, train = training_frames(spark, data_dir)
+    model = fit_family(train, FOREST_FOR_SCORES)
+    return choose_threshold(ml.score(model, split.where(F.col("split") != "train"), "random_forest"), max_drop)
+
+
+def _fold(folds: int, seed: int):
+    """A fold that follows from a row's values, so equal rows always share one."""
+    values = [F.col(c) + F.lit(0.0) if c in ("minutes", "mb_used") else F.col(c) for c in VALUE_COLUMNS]  # -0.0 is 0.0
+    return F.pmod(F.xxhash64(F.lit(seed), *values), F.lit(folds)).cast("int")
+
+
+def out_of_fold_probabilities(behavior: DataFrame, folds: int = 5, seed: int = 42) -> DataFrame:
+    """Premium probability of every subscriber, by a forest that never saw the subscriber's
+    values and label.
+
+    Rows are dealt to ``folds`` by their values. Each fold is scored by a forest of the clean
+    rows of the others. ``probability`` is NULL where a feature is missing, or where the other
+    folds lack one of the two classes (tiny tables).
+    """
+    train = materialize(ml.as_training(clean_for_models(behavior).withColumn("fold", _fold(folds, seed)))).persist()
+    everyone = one_per_subscriber(behavior).withColumn("fold", F.when(complete(FEATURES), _fold(folds, seed)))
+    counts = train.groupBy("fold", "label").count().collect()  # two rows per fold at most
+    usable = [k for k in range(folds) if len({r["label"] for r in counts if r["fold"] != k}) == 2]
+    forests = ml.side_by_side([lambda k=k: fit_family(train.where(F.col("fold") != k), FOREST_FOR_SCORES, seed=seed) for k in usable])
+    columns = ["user_id", F.col("is_ultra").cast("int").alias("is_ultra")]
+    parts = [ml.score(forest, ml.as_training(everyone.where(F.col("fold") == k)), "random_forest").select(
+        *columns, F.col("score").alias("probability")) for k, forest in zip(usable, forests)]
+    rest = everyone.where(~F.coalesce(F.col("fold").isin(usable), F.lit(False)))
+    scored = checkpoint_shared(reduce(DataFrame.unionByName, parts, rest.select(*columns, F.lit(None).cast("double").alias("probability"))))
+    train.unpersist()
+    return scored
+
+
+def premium_upsell_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every subscriber's premium probability; those on the basic plan are ranked as leads,
+    the likeliest first (ties: the smaller id)."""
+    scored = out_of_fold_probabilities(load_behavior(spark, data_dir))
+    lead = F.coalesce(F.col("is_ultra") == 0, F.lit(False)) & F.col("probability").isNotNull()
+    ranked = running_sums(scored.where(lead).withColumn("one", F.lit(1)), [F.col("probability").desc(), F.col("user_id")], {"ahead": "one"})
+    return ranked.select("user_id", "is_ultra", "probability", (F.col("ahead") + 1).alias("lead_rank")).unionByName(
+        scored.where(~lead).withColumn("lead_rank", F.lit(None).cast("long")))
+
+
 def grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random-forest grid (200/400 trees x depth 10/20/unlimited) by five-fold
     positive-class F1; the best candidate is refitted on all training rows."""

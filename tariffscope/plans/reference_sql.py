@@ -38,10 +38,10 @@ def _minutes(rule: str) -> str:
 def _usage(rule: str = "none", month=_ym) -> str:
     return f"""
   u AS (
-    SELECT user_id, {month('call_date')} AS month, CAST({_minutes(rule)} AS DOUBLE) AS mins,
-           0 AS msg, CAST(NULL AS DOUBLE) AS mb FROM calls
+    SELECT user_id, {month('call_date')} AS month, CAST({_minutes(rule)} AS DECIMAL(30, 6)) AS mins,
+           0 AS msg, CAST(NULL AS DECIMAL(30, 6)) AS mb FROM calls
     UNION ALL SELECT user_id, {month('message_date')}, NULL, 1, NULL FROM messages
-    UNION ALL SELECT user_id, {month('session_date')}, NULL, 0, {_nn('mb_used')} FROM internet),
+    UNION ALL SELECT user_id, {month('session_date')}, NULL, 0, CAST({_nn('mb_used')} AS DECIMAL(30, 6)) FROM internet),
   g AS (
     SELECT user_id, month, CAST(COALESCE(SUM(mins), 0) AS DOUBLE) AS total_minutes,
            CAST(SUM(msg) AS BIGINT) AS messages_sent,
@@ -327,3 +327,146 @@ SELECT plan, city, COUNT(DISTINCT user_id) AS subscribers, COUNT(*) AS user_mont
        SUM(monthly_revenue) AS total_revenue, SUM(monthly_revenue) / COUNT(*) AS mean_revenue,
        SUM(monthly_revenue) / COUNT(DISTINCT user_id) AS revenue_per_subscriber
 FROM billed WHERE plan IS NOT NULL GROUP BY plan, city"""
+
+
+def _one_row_per_id(table: str) -> str:
+    return f"(SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY id) = 1)"
+
+
+def _surplus(table: str, date: str, name: str) -> str:
+    return (f"SELECT user_id, {_ym(date)} AS month, '{name}' AS kind FROM {table} "
+            f"QUALIFY row_number() OVER (PARTITION BY id) > 1")
+
+
+# Bills of all rows against bills of one row per record id.
+RESENT_RECORD_REFUNDS_SQL = f"""
+WITH surplus AS (
+  {_surplus('calls', 'call_date', 'c')} UNION ALL {_surplus('messages', 'message_date', 'm')}
+  UNION ALL {_surplus('internet', 'session_date', 's')}),
+copies AS (
+  SELECT user_id, month, count(*) FILTER (kind = 'c') AS surplus_calls, count(*) FILTER (kind = 'm') AS surplus_messages,
+         count(*) FILTER (kind = 's') AS surplus_sessions FROM surplus GROUP BY user_id, month),
+every AS ({BILLED_USER_MONTHS_SQL}),
+single AS (
+  WITH calls AS {_one_row_per_id('calls')}, messages AS {_one_row_per_id('messages')}, internet AS {_one_row_per_id('internet')}
+  SELECT * FROM ({BILLED_USER_MONTHS_SQL}))
+SELECT k.user_id, k.month, e.plan, surplus_calls, surplus_messages, surplus_sessions, e.monthly_revenue AS billed_revenue,
+       s.monthly_revenue AS correct_revenue, round(e.monthly_revenue - s.monthly_revenue, 2) AS refund
+FROM copies k JOIN every e ON e.user_id = k.user_id AND e.month IS NOT DISTINCT FROM k.month
+JOIN single s ON s.user_id = k.user_id AND s.month IS NOT DISTINCT FROM k.month"""
+
+
+ALLOWANCE_EXCEEDED_DATES_SQL = f"""
+WITH used AS (
+  SELECT user_id, call_date AS d, 'minutes' AS service, CAST({_nn('duration')} AS DECIMAL(30, 4)) AS amount FROM calls
+  UNION ALL SELECT user_id, message_date, 'messages', 1 FROM messages
+  UNION ALL SELECT user_id, session_date, 'data', CAST({_nn('mb_used')} AS DECIMAL(30, 4)) FROM internet),
+days AS (
+  SELECT user_id, service, CAST(substr(d, 1, 10) AS DATE) AS day, sum(COALESCE(amount, 0)) AS amount
+  FROM used WHERE {_valid('d')} GROUP BY ALL),
+terms AS (
+  SELECT user_id, unnest([{{'service': 'minutes', 'included': minutes_included}}, {{'service': 'messages', 'included': messages_included}},
+                          {{'service': 'data', 'included': mb_per_month_included}}], recursive := true)
+  FROM users JOIN plans ON plan = plan_name),
+running AS (
+  SELECT a.user_id, strftime(a.day, '%Y-%m') AS month, a.service, a.day, sum(b.amount) AS so_far
+  FROM days a JOIN days b ON a.user_id = b.user_id AND a.service = b.service AND b.day <= a.day
+       AND date_trunc('month', a.day) = date_trunc('month', b.day) GROUP BY ALL)
+SELECT r.user_id, r.month, r.service, t.included, min(r.day) FILTER (round(so_far, 2) > included) AS exceeded_on,
+       CAST(arg_max(round(so_far, 2), r.day) AS DOUBLE) AS month_usage
+FROM running r JOIN terms t ON r.user_id = t.user_id AND r.service = t.service GROUP BY ALL HAVING exceeded_on IS NOT NULL"""
+
+
+MONTHLY_CHURN_SQL = f"""
+WITH a AS (
+  SELECT DISTINCT u.user_id, plan, CAST(month || '-01' AS DATE) AS m FROM (
+    SELECT user_id, {_ym('call_date')} AS month FROM calls UNION ALL SELECT user_id, {_ym('message_date')} FROM messages
+    UNION ALL SELECT user_id, {_ym('session_date')} FROM internet WHERE {_nn('mb_used')} > 0) u
+  LEFT JOIN users USING (user_id) WHERE month IS NOT NULL),
+now_or_before AS (
+  SELECT user_id, plan, m FROM a UNION SELECT user_id, plan, CAST(m + INTERVAL 1 MONTH AS DATE) FROM a),
+flags AS (
+  SELECT x.user_id, x.plan, x.m, EXISTS (SELECT 1 FROM a WHERE a.user_id = x.user_id AND a.m = x.m) AS active,
+         EXISTS (SELECT 1 FROM a WHERE a.user_id = x.user_id AND a.m = x.m - INTERVAL 1 MONTH) AS previous,
+         EXISTS (SELECT 1 FROM a WHERE a.user_id = x.user_id AND a.m < x.m) AS earlier
+  FROM now_or_before x WHERE x.m <= (SELECT max(m) FROM a))
+SELECT strftime(m, '%Y-%m') AS month, plan, count(*) FILTER (active) AS active_users, count(*) FILTER (previous) AS previous_users,
+       count(*) FILTER (previous AND NOT active) AS churned_users,
+       round(count(*) FILTER (previous AND NOT active) / nullif(count(*) FILTER (previous), 0), 4) AS churn_rate,
+       count(*) FILTER (active AND NOT earlier) AS new_users,
+       count(*) FILTER (active AND earlier AND NOT previous) AS returned_users
+FROM flags GROUP BY m, plan"""
+
+
+CHEAPEST_PLANS_SQL = _billed() + """,
+  offers AS (
+    SELECT b.user_id, p.plan_name, count(*) AS months_billed, CAST(sum(CAST(round_even((p.usd_monthly_pay
+             + greatest(total_minutes - p.minutes_included, 0) * p.usd_per_minute
+             + greatest(messages_sent - p.messages_included, 0) * p.usd_per_message
+             + greatest((data_volume_mb - p.mb_per_month_included) / 1024.0, 0) * p.usd_per_gb) * 100, 0) AS BIGINT)) AS BIGINT) AS cents
+    FROM billed b, plans p GROUP BY b.user_id, p.plan_name),
+  ranked AS (
+    SELECT o.*, u.plan, max(cents) FILTER (o.plan_name = u.plan) OVER (PARTITION BY o.user_id) AS own,
+           row_number() OVER (PARTITION BY o.user_id ORDER BY cents, COALESCE(o.plan_name <> u.plan, TRUE), o.plan_name) AS place
+    FROM offers o LEFT JOIN users u USING (user_id))
+SELECT user_id, plan, months_billed, own / 100 AS current_cost, plan_name AS best_plan, cents / 100 AS best_cost,
+       (own - cents) / 100 AS saving FROM ranked WHERE place = 1"""
+
+
+COHORT_LIFETIME_VALUE_SQL = _billed() + """,
+  b AS (
+    SELECT user_id, plan, CAST(month || '-01' AS DATE) AS m, monthly_revenue,
+           min(CAST(month || '-01' AS DATE)) OVER (PARTITION BY user_id) AS cohort
+    FROM billed WHERE month IS NOT NULL),
+  grid AS (
+    SELECT plan, cohort, unnest(generate_series(0, datediff('month', cohort, (SELECT max(m) FROM b)))) AS age,
+           count(DISTINCT user_id) AS cohort_users FROM b GROUP BY plan, cohort)
+SELECT g.plan, strftime(g.cohort, '%Y-%m') AS cohort, g.age, g.cohort_users,
+       count(DISTINCT user_id) FILTER (datediff('month', b.cohort, b.m) = g.age) AS active_users,
+       count(DISTINCT user_id) FILTER (datediff('month', b.cohort, b.m) = g.age) / g.cohort_users AS retention_rate,
+       sum(monthly_revenue) AS cumulative_revenue, sum(monthly_revenue) / g.cohort_users AS revenue_per_user
+FROM grid g JOIN b ON b.plan IS NOT DISTINCT FROM g.plan AND b.cohort = g.cohort AND datediff('month', b.cohort, b.m) <= g.age
+GROUP BY g.plan, g.cohort, g.age, g.cohort_users"""
+
+
+FORECAST_PLAN_REVENUE_SQL = _billed() + """,
+  r AS (
+    SELECT plan, CAST(month || '-01' AS DATE) AS m, sum(monthly_revenue) AS y
+    FROM billed WHERE plan IS NOT NULL AND month IS NOT NULL GROUP BY ALL),
+  edge AS (SELECT max(m) AS last FROM r),
+  months AS (
+    SELECT plan, CAST(unnest(generate_series(min(m), (SELECT last FROM edge), INTERVAL 1 MONTH)) AS DATE) AS m FROM r GROUP BY plan),
+  s AS (
+    SELECT o.plan, o.m, datediff('month', DATE '2018-01-01', o.m) AS x, COALESCE(y, 0) AS y FROM months o LEFT JOIN r USING (plan, m)),
+  fit AS (SELECT DISTINCT plan, ahead, last - to_months(CASE WHEN ahead THEN 0 ELSE 3 END) AS until FROM r, edge, (VALUES (TRUE), (FALSE)) v(ahead)),
+  slopes AS (
+    SELECT f.plan, f.ahead, f.until, median((q.y - p.y) / (q.x - p.x)) AS slope
+    FROM fit f JOIN s p ON p.plan = f.plan AND p.m <= f.until JOIN s q ON q.plan = f.plan AND q.m <= f.until AND p.x < q.x GROUP BY ALL),
+  lines AS (
+    SELECT k.plan, k.ahead, slope, median(s.y - slope * s.x) AS intercept
+    FROM slopes k JOIN s ON s.plan = k.plan AND s.m <= k.until GROUP BY ALL)
+SELECT f.plan, strftime(until + to_months(k), '%Y-%m') AS month, CASE WHEN NOT f.ahead THEN COALESCE(r.y, 0) END AS actual,
+       intercept + slope * datediff('month', DATE '2018-01-01', until + to_months(k)) AS forecast
+FROM (SELECT *, CAST(unnest([1, 2, 3]) AS INTEGER) AS k FROM fit) f LEFT JOIN lines l ON l.plan = f.plan AND l.ahead = f.ahead
+LEFT JOIN r ON r.plan = f.plan AND r.m = until + to_months(k)"""
+
+
+CHURN_BY_USAGE_DECILE_SQL = f"""
+WITH each AS (SELECT * FROM users_behavior QUALIFY row_number() OVER (PARTITION BY user_id) = 1),
+u AS (
+  SELECT round({_nn('minutes')} + messages + {_nn('mb_used')}, 2) AS usage,
+         COALESCE(calls = 0 AND messages = 0 AND {_nn('mb_used')} = 0, FALSE) AS gone FROM each),
+d AS (
+  SELECT CASE WHEN usage IS NOT NULL THEN CAST(1 + 10 * (rank() OVER (ORDER BY usage NULLS LAST) - 1)
+              // (SELECT count(usage) FROM u) AS INTEGER) END AS decile, gone FROM u)
+SELECT decile, count(*) AS total_users, count(*) FILTER (gone) AS churned_users,
+       round(count(*) FILTER (gone) / count(*), 4) AS churn_rate FROM d GROUP BY decile"""
+
+
+def _rollup(table: str, date: str, value: str) -> str:
+    v = f"CAST({_nn(value)} AS DECIMAL(30, 6))"
+    return (f"SELECT '{value}' AS measure, user_id, {_ym(date)} AS month, count(*) AS records, CAST(COALESCE(sum({v}), 0) AS DOUBLE) AS total, "
+            f"CAST(sum({v}) AS DOUBLE) / count({v}) AS mean, max({_nn(value)}) AS largest FROM {table} GROUP BY ALL")
+
+
+MONTHLY_ROLLUP_SQL = f"{_rollup('calls', 'call_date', 'duration')} UNION ALL {_rollup('internet', 'session_date', 'mb_used')}"

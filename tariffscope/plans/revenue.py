@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tariffscope.operators import distributions, hypothesis, revenue
+from tariffscope.operators import cohorts, distributions, forecast, hypothesis, revenue
 from tariffscope.plans.billing import billed_user_months
 from tariffscope.session import checkpoint_shared
 from tariffscope.sources.tables import load_usage_tables
@@ -90,3 +90,13 @@ def top_revenue_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per plan and subscriber city."""
     return revenue.revenue_by_city(billed_user_months(spark, data_dir))
+
+
+def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention and revenue so far per plan, first billed month and age of the cohort."""
+    return cohorts.cohort_lifetime_value(billed_user_months(spark, data_dir))
+
+
+def forecast_plan_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plan's revenue for the next three months, and the last three as a check."""
+    return forecast.forecast_revenue(billed_user_months(spark, data_dir))

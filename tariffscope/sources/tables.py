@@ -113,7 +113,7 @@ def standardize_usage(calls: DataFrame, messages: DataFrame, internet: DataFrame
         messages[date_of(messages, "messages")].cast("string").alias("date_text"),
     ]
     if "messages" in messages.columns:
-        m_cols.append(messages["messages"].try_cast("bigint").alias("messages"))
+        m_cols.append(messages["messages"].try_cast("double").try_cast("bigint").alias("messages"))
     m = messages.select(*m_cols)
     i = internet.select(
         internet["user_id"].cast("bigint").alias("user_id"),
