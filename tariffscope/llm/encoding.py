@@ -1,47 +1,75 @@
 """Exact tokenizer output for whole text columns, encoding every distinct piece once.
 
-A byte-level BPE tokenizer first splits text with a fixed pattern, and merges never cross a
-split. So a text may be cut at any place where that pattern always splits (around white
-space), and the ids of the pieces, put end to end, are the ids of the text. Word frequencies
-are so uneven that most pieces of a block have been seen before; only new ones reach the
-tokenizer. Tokenizers of other kinds, texts that hold one of the tokenizer's own special
-tokens, and texts with white space outside ASCII are encoded whole.
+Tokenizers never join characters across certain places, so a text may be cut there, and the
+ids of the pieces, put end to end, are the ids of the text. Word frequencies are so uneven that
+most pieces of a block have been seen before; only new ones reach the tokenizer, and a Python
+worker remembers them from task to task. Where the safe places are depends on the tokenizer:
+
+* byte-level BPE splits text with a fixed pattern first, around white space and between a
+  letter and a punctuation mark;
+* word BPE that lower-cases and drops white space splits at the same places;
+* a piece model has no pattern, but it can only join characters that stand side by side in
+  some entry of its vocabulary.
+
+Tokenizers of other kinds, texts that hold one of the tokenizer's own special tokens, and, for
+byte-level BPE, texts with white space outside ASCII are encoded whole.
 """
 
 from __future__ import annotations
 
 import json
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tariffscope.llm.words import _BASE, _INVERSE, _IS_WORD, _offsets, _power, mix, text_blocks
+from tariffscope.llm.words import _BASE, _INVERSE, _IS_WORD, _VALUE, _offsets, _power, mix, text_blocks
 
 #: Pieces remembered per Python worker before it starts afresh; bounds memory, not results.
 REMEMBERED_PIECES = 1_500_000
+#: How a word BPE splits text once white space is dropped: contractions, letters, digits, the rest.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 _BYTE = np.arange(1, 257, dtype=np.uint64)
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+#: ASCII punctuation but for the apostrophe, which may begin a contraction.
+_MARK = np.zeros(256, bool)
+_MARK[[*range(33, 39), *range(40, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = True
 #: UTF-8 forms of white space beyond ASCII: U+0085, U+00A0, U+1680, U+2000-200A, 2028, 2029, 202F, 205F, 3000.
 _WIDE_SPACE = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
 
+@lru_cache(maxsize=4)
+def encoder_for(path: str, special_as_text: bool = False) -> ColumnEncoder:
+    """The encoder of a tokenizer file, kept with its pieces for the life of the Python worker."""
+    return PieceModelEncoder(path) if path.endswith(".model") else ColumnEncoder(path, special_as_text)
+
+
 class ColumnEncoder:
-    """Encodes null-free Arrow text columns with a ``tokenizers`` JSON file."""
+    """Encodes null-free Arrow text columns with a ``tokenizers`` JSON file.
 
-    def __init__(self, path: str):
+    With ``special_as_text``, special tokens inside texts are ordinary text."""
+
+    def __init__(self, path: str, special_as_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.tokenizer.encode_special_tokens = special_as_text
         setup = json.loads(self.tokenizer.to_str())
         split = setup.get("pre_tokenizer") or {}
-        self.special = [t["content"] for t in setup.get("added_tokens", [])]
-        self.by_piece = (setup.get("normalizer") is None and split.get("type") == "ByteLevel"
-                         and split.get("use_regex", True) and not split.get("add_prefix_space"))
+        self.special = [] if special_as_text else [t["content"] for t in setup.get("added_tokens", [])]
+        byte_level = (setup.get("normalizer") is None and split.get("type") == "ByteLevel"
+                      and split.get("use_regex", True) and not split.get("add_prefix_space"))
+        self.words_only = _splits_words(setup.get("normalizer") or {}, split)
+        self.by_piece = byte_level or self.words_only
+        self.wide_space_matters = byte_level
+        self.value = _VALUE if self.words_only else _BYTE
         self._forget()
 
     def _forget(self) -> None:
@@ -66,7 +94,9 @@ class ColumnEncoder:
     def _needs_whole(self, block: pa.Array) -> np.ndarray:
         if not self.by_piece:
             return np.ones(len(block), bool)
-        found = pc.match_substring_regex(block, _WIDE_SPACE)
+        found = pa.array(np.zeros(len(block), bool))
+        if self.wide_space_matters:
+            found = pc.match_substring_regex(block, _WIDE_SPACE)
         for token in self.special:
             found = pc.or_(found, pc.match_substring(block, token))
         return np.asarray(found.to_numpy(zero_copy_only=False), bool)
@@ -91,10 +121,9 @@ class ColumnEncoder:
             return np.zeros(0, np.uint32), np.zeros(len(block) + 1, np.int64)
         data = np.frombuffer(block.buffers()[2], dtype=np.uint8)[first:last]
         cuts = offsets - first
-        start = _piece_starts(data, cuts)
-        end = np.append(start[1:], len(data))
+        start, end = self._pieces(data, cuts)
         sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE[data] * _power(_BASE, len(data)), out=sums[1:])
+        np.cumsum(self.value[data] * _power(_BASE, len(data)), out=sums[1:])
         hashes = mix((sums[end] - sums[start]) * _power(_INVERSE, len(data))[start] + (end - start).astype(np.uint64))
         unique, where, inverse = np.unique(hashes, return_index=True, return_inverse=True)
         slot = self._look_up(unique, data, start[where], end[where])[inverse]
@@ -104,6 +133,29 @@ class ColumnEncoder:
         take = np.repeat(self.begins[slot] - total[:-1], lengths) + np.arange(total[-1])
         return self.pool[take], total[np.searchsorted(start, cuts)]
 
+    def _pieces(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where pieces begin and end; bytes outside all pieces have no tokens."""
+        if self.words_only:
+            return _word_pieces(data, cuts)
+        start = _piece_starts(data, cuts)
+        return start, np.append(start[1:], len(data))
+
+    def _encode_new(self, pieces: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+    def token_bytes(self) -> list[bytes]:
+        """The bytes that each id of a byte-level vocabulary stands for."""
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        # The alphabet writes printable bytes as themselves and the others, in order, from U+0100.
+        other = iter(sorted(c for c in ByteLevel.alphabet() if ord(c) >= 256))
+        plain = {ord(c) for c in ByteLevel.alphabet() if ord(c) < 256}
+        byte = {(chr(b) if b in plain else next(other)): b for b in range(256)}
+        found = [b""] * self.tokenizer.get_vocab_size()
+        for token, i in self.tokenizer.get_vocab().items():
+            found[i] = bytes(byte[c] for c in token)
+        return found
+
     def _look_up(self, unique: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         if len(self.keys) + len(unique) > REMEMBERED_PIECES:
             self._forget()
@@ -115,7 +167,7 @@ class ColumnEncoder:
         if len(new):
             raw = data.tobytes()
             pieces = [raw[a:b].decode() for a, b in zip(start[new].tolist(), end[new].tolist())]
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+            found = self._encode_new(pieces)
             lengths = np.fromiter(map(len, found), np.int64, len(found))
             begins = len(self.pool) + np.cumsum(lengths) - lengths
             flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
@@ -129,6 +181,74 @@ class ColumnEncoder:
         return self.slots[at]
 
 
+class PieceModelEncoder(ColumnEncoder):
+    """Encodes text columns with a ``sentencepiece`` BPE model that has byte fallback.
+
+    Texts are taken as they are: no space is put before them, so callers add it themselves.
+    """
+
+    def __init__(self, path: str):
+        from sentencepiece import SentencePieceProcessor
+
+        self.model = SentencePieceProcessor(model_file=path)
+        self.joins = np.zeros((256, 256), bool)
+        for piece in self.token_bytes():
+            raw = np.frombuffer(piece, np.uint8)
+            self.joins[raw[:-1], raw[1:]] = True
+        if self.joins[10].any() or self.joins[:, 10].any():
+            raise ValueError("a vocabulary with line feeds inside its entries isn't supported")
+        self.joins[:, 128:192] = True  # never inside a character
+        self.special, self.by_piece, self.words_only, self.wide_space_matters, self.value = [], True, False, False, _BYTE
+        self._forget()
+
+    def token_bytes(self) -> list[bytes]:
+        found = []
+        for i in range(self.model.get_piece_size()):
+            piece = self.model.id_to_piece(i)
+            if self.model.is_byte(i):
+                found.append(bytes([int(piece[3:5], 16)]))
+            else:
+                found.append(b"" if self.model.is_control(i) or self.model.is_unknown(i) else piece.replace("\u2581", " ").encode())
+        return found
+
+    def _pieces(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        starts = np.ones(len(data), bool)
+        starts[1:] = ~self.joins[data[:-1], data[1:]]
+        starts[cuts[cuts < len(data)]] = True
+        start = np.flatnonzero(starts)
+        return start, np.append(start[1:], len(data))
+
+    def _encode_new(self, pieces: list[str]) -> list[list[int]]:
+        # The model puts a space before a text. A line feed keeps it apart from the piece; both are taken off again.
+        return [ids[2:] for ids in self.model.encode(["\n" + p for p in pieces], num_threads=1)]
+
+
+def _splits_words(normalizer: dict, split: dict) -> bool:
+    """Whether a tokenizer lower-cases, drops white space and splits by ``WORD_PATTERN``."""
+    kinds = [n.get("type") for n in normalizer.get("normalizers", [])]
+    first = (split.get("pretokenizers") or [{}])[0]
+    return (kinds == ["NFC", "Replace", "Lowercase"] and first.get("type") == "Split" and first.get("invert")
+            and first.get("behavior") == "Removed" and first.get("pattern") == {"Regex": WORD_PATTERN})
+
+
+def _mark_starts(data: np.ndarray) -> np.ndarray:
+    """Places where a punctuation mark follows a letter: every split pattern here cuts them."""
+    return np.flatnonzero(_LETTER[data[:-1]] & _MARK[data[1:]]) + 1
+
+
+def _word_pieces(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    inside = _IS_WORD[data]
+    starts, ends = inside.copy(), np.zeros(len(data) + 1, bool)
+    starts[1:] &= ~inside[:-1]
+    extra = np.concatenate([_mark_starts(data), cuts[cuts < len(data)]])
+    starts[extra] = inside[extra]
+    ends[1:-1] = inside[:-1] & ~inside[1:]
+    ends[-1] = inside[-1]
+    extra = extra[extra > 0]
+    ends[extra] = inside[extra - 1]
+    return np.flatnonzero(starts), np.flatnonzero(ends)
+
+
 def _piece_starts(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     """Where pieces begin: a run of non-space bytes takes one space before it, if there is one.
 
@@ -138,9 +258,12 @@ def _piece_starts(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     inside = _IS_WORD[data]
     starts = np.zeros(len(data), bool)
     starts[1:] = inside[:-1] & ~inside[1:]                      # white space after a word
-    begin = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1       # words after white space
+    edge = cuts[cuts < len(data)]
+    after = inside[1:] & ~inside[:-1]                           # words after white space of their own text
+    after[edge[edge > 0] - 1] = False
+    begin = np.flatnonzero(after) + 1
     starts[begin - 1] = True
     starts[begin[data[begin - 1] != 32]] = True
-    edge = cuts[cuts < len(data)]
+    starts[_mark_starts(data)] = True
     starts[edge] = True
     return np.flatnonzero(starts)

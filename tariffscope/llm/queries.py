@@ -13,7 +13,9 @@ from tariffscope.llm.language_model import score_texts
 from tariffscope.llm.mixing import plan_mix, words_taken
 from tariffscope.llm.near_duplicates import near_duplicates
 from tariffscope.llm.secret_scan import scan_secrets, spans
+from tariffscope.llm.sequence_packing import pack_documents
 from tariffscope.llm.sharding import ring_shards
+from tariffscope.llm.token_alignment import align_tokens
 from tariffscope.llm.token_counts import count_tokens
 from tariffscope.llm.token_records import read_token_records, write_token_records
 from tariffscope.llm.toxicity import score_toxicity
@@ -116,3 +118,13 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of embeddings with a cosine of 0.9 or more; the smallest id of each group is kept."""
     found = similar_embeddings(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def document_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a piece model lie over each other in every document."""
+    return align_tokens(documents(spark, data_dir), tokenizer_path(), tokenizer_path("piece_bpe_32k.model"))
+
+
+def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document in training sequences of 4096 tokens."""
+    return pack_documents(documents(spark, data_dir), tokenizer_path("word_bpe_49k.json"))

@@ -54,9 +54,9 @@ def _counts(spark, cache_path: str, version: str) -> DataFrame:
 
 def _counter(path: str):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tariffscope.llm.encoding import ColumnEncoder
+        from tariffscope.llm.encoding import encoder_for
 
-        encoder = ColumnEncoder(path)
+        encoder = encoder_for(path)
         for batch in batches:
             n = [np.diff(cuts) for _, cuts in encoder.encode(batch.column("text"))]
             counts = np.concatenate(n) if n else np.zeros(0, np.int64)

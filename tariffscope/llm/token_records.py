@@ -86,9 +86,9 @@ def _writer(tokenizer_path: str, folder: str, end_id: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        from tariffscope.llm.encoding import ColumnEncoder
+        from tariffscope.llm.encoding import encoder_for
 
-        encoder, part = ColumnEncoder(tokenizer_path), TaskContext.get().partitionId()
+        encoder, part = encoder_for(tokenizer_path), TaskContext.get().partitionId()
         store, root = file_system(folder)
         name = f"{root}/tokens-{part:06d}-{uuid.uuid4().hex}.rec"
         offset = start = 0
