@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,23 +22,25 @@ from tariffscope.operators.behavior import (
 )
 from tariffscope.operators.ordering import running_sums
 from tariffscope.operators.thresholds import choose_threshold
+from tariffscope.operators.tuning import best_candidate, cross_validate
 from tariffscope.plans.behavior import clean_split, load_behavior
 from tariffscope.session import checkpoint_shared, report_path
 from tariffscope.sources.files import write_report
 
-#: Partitions of training rows. Forests draw their samples by partition, so the number is
-#: fixed: a model doesn't depend on the cluster or on how the rows were stored.
-TRAINING_PARTITIONS = 8
+#: Rows in a partition of training rows.
+PARTITION_ROWS = 250_000
 
 
-def materialize(df: DataFrame, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
+def materialize(df: DataFrame, partition_rows: int = PARTITION_ROWS) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and continue from the copy.
 
-    Rows are dealt to ``partitions`` partitions by a hash of their values and sorted in each,
-    so the same rows always lie the same way. Pass more partitions for very large tables.
+    The number of partitions follows from the number of rows alone. Rows are dealt by a hash
+    of their values and sorted in each partition, so the same rows always lie the same way:
+    forests draw their samples by partition, and a model shouldn't depend on the cluster.
     Model fitting runs hundreds of small jobs over the same rows; with the copy each is a
     plain scan that survives the loss of executors.
     """
+    partitions = 1 + df.count() // partition_rows
     columns = [F.col(f"`{name}`") for name, kind in df.dtypes if kind not in ("vector", "udt")]
     return checkpoint_shared(df.repartition(partitions, *columns).sortWithinPartitions(*columns))
 
@@ -54,7 +57,7 @@ SINGLE_FAMILY = {
     "linear_svm": ml.ModelSpec("linear_svm", C=1.0, balanced=True),
 }
 
-# Tuning grids per family for model selection (C for linear families): 32 candidates. Boosting and deep forests take hours on large tables.
+# Tuning grids per family for model selection (C for linear families): 32 candidates.
 FULL_GRIDS = {
     "decision_tree": {"maxDepth": [4, 6, 8, ml.UNLIMITED_DEPTH], "minInstancesPerNode": [1, 2, 5]},
     "random_forest": {"numTrees": [200, 400], "maxDepth": [10, 20, ml.UNLIMITED_DEPTH]},
@@ -193,31 +196,16 @@ def grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     positive-class F1; the best candidate is refitted on all training rows."""
     _, train = training_frames(spark, data_dir)
     folded = materialize(splits.assign_folds(train, 5)).persist()
-    grid = {"numTrees": [200, 400], "maxDepth": [10, 20, ml.UNLIMITED_DEPTH]}
-    # Deep 400-tree forests are large; fit one candidate at a time.
-    fitted, rows = ml.grid_search(folded, ml.ModelSpec("random_forest"), grid, FEATURES,
-                                  parallelism=1)
-    best = max(range(len(rows)), key=lambda i: rows[i][-1])
-    data = [(int(t), int(d), float(f), i == best) for i, (t, d, f) in enumerate(rows)]
+    tried = cross_validate(folded, "random_forest", FULL_GRIDS["random_forest"], FEATURES)
+    chosen = best_candidate(tried)
+    fit_family(train, chosen.spec)
+    data = [(t.spec.params["numTrees"], t.spec.params["maxDepth"], t.mean_f1, t is chosen) for t in tried]
     return spark.createDataFrame(data, "num_trees int, max_depth int, mean_f1 double, best boolean")
 
 
-def _tune(train: DataFrame, family: str, grid: dict[str, list], folds: int):
-    """Best refitted pipeline of ``family`` by cross-validated positive-class F1.
-
-    For linear families the C grid becomes a regParam grid scaled by the size of
-    a fold's training part, ``regParam = 1 / (C * n * (folds - 1) / folds)``; the best C is
-    then fitted again with the scale of all rows.
-    """
-    if family not in ml.LINEAR_FAMILIES:
-        # Deep 400-tree forests are large; fit one candidate at a time.
-        parallelism = 1 if family == "random_forest" else 4
-        return ml.grid_search(train, ml.ModelSpec(family), grid, FEATURES, folds, parallelism=parallelism)[0].bestModel
-    n = train.count() * (folds - 1) / folds
-    scaled = {"regParam": [1.0 / (c * n) for c in grid["C"]]}
-    _, rows = ml.grid_search(train, ml.ModelSpec(family, balanced=True), scaled, FEATURES, folds, parallelism=4)
-    best = max(range(len(rows)), key=lambda i: rows[i][-1])
-    return fit_family(train, ml.ModelSpec(family, C=grid["C"][best], balanced=True))
+def _tune(folded: DataFrame, family: str, grid: dict[str, list], folds: int) -> PipelineModel:
+    """The candidate of ``grid`` with the best cross-validated F1, fitted on all rows."""
+    return fit_family(folded, best_candidate(cross_validate(folded, family, grid, FEATURES, folds)).spec)
 
 
 @dataclass
@@ -241,7 +229,9 @@ def select_premium_model(spark: SparkSession, data_dir: str, folder: str,
     grids = grids or FULL_GRIDS
     split, train = training_frames(spark, data_dir)
     folded = materialize(splits.assign_folds(train, folds)).persist()
-    models = {f: _tune(folded, f, grid, folds) for f, grid in grids.items()}
+    # Forests keep the cores busy, the other families the scheduler, so all are tuned together.
+    tuned = ml.side_by_side([lambda f=f, grid=grid: _tune(folded, f, grid, folds) for f, grid in grids.items()], len(grids))
+    models = dict(zip(grids, tuned))
     folded.unpersist()
     train.unpersist()
     validation = split.where(F.col("split") == "validation")

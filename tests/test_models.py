@@ -5,7 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tariffscope.operators.behavior import BEHAVIOR_TYPES
+from tariffscope.operators.models import ModelSpec, model_pipeline
 from tariffscope.operators.thresholds import THRESHOLDS, choose_threshold
+from tariffscope.operators.tuning import cross_validate
 from tariffscope.plans import modeling
 
 
@@ -83,3 +85,33 @@ def test_threshold_choice_matches_counting(spark):
     assert [t for t in THRESHOLDS if found[t]["selected"]] == [best]
     assert tuple(found[best])[5:] == pytest.approx(scores("test", best))
     assert all(found[t]["test_f1"] is None for t in THRESHOLDS if t != best)
+
+
+@pytest.mark.parametrize("family, grid", [
+    ("gradient_boosting", {"maxIter": [3, 6], "maxDepth": [2]}),
+    ("decision_tree", {"maxDepth": [2, 12], "minInstancesPerNode": [1, 4]}),
+    ("random_forest", {"numTrees": [4], "maxDepth": [3, 12]}),
+    ("linear_svm", {"C": [0.5, 1.0]}),
+])
+def test_shared_fits_score_like_separate_ones(spark, family, grid):
+    rng = np.random.default_rng(3)
+    made = [(float(x), float(y), float(x + y + rng.normal() > 1), 1.0, i % 2) for i, (x, y) in enumerate(rng.random((120, 2)))]
+    rows = spark.createDataFrame(made, "x double, y double, label double, weight double, fold int").coalesce(1).persist()
+    tried = cross_validate(rows, family, grid, ["x", "y"], folds=2)
+    assert len(tried) == np.prod([len(v) for v in grid.values()])
+    for candidate in tried:
+        f1 = []
+        for fold in (0, 1):
+            model = model_pipeline(ModelSpec(**vars(candidate.spec)), ["x", "y"], 60).fit(rows.where(F.col("fold") != fold))
+            found = [(r["label"], r["prediction"]) for r in model.transform(rows.where(F.col("fold") == fold)).collect()]
+            f1.append(2 * found.count((1.0, 1.0)) / (sum(a for a, _ in found) + sum(b for _, b in found)))
+        assert candidate.mean_f1 == pytest.approx(np.mean(f1))
+
+
+def test_a_larger_forest_votes_with_all_its_trees(spark):
+    rng = np.random.default_rng(4)
+    made = [(float(x), float(rng.random() < x), i % 2) for i, x in enumerate(rng.random(200))]
+    rows = spark.createDataFrame(made, "x double, label double, fold int").coalesce(1).persist()
+    small, large = cross_validate(rows, "random_forest", {"numTrees": [1, 30], "maxDepth": [2]}, ["x"], folds=2)
+    assert (small.spec.params["numTrees"], large.spec.params["numTrees"]) == (1, 30)
+    assert large.mean_f1 > 0.5
