@@ -73,7 +73,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     chosen minwise token share a node, and nodes branch by further tokens, chosen by the
     node's path, until they are small or hold near copies only. In every such node, all are
     compared with one member, those that it doesn't reach with another, and those still
-    outside with all, so that no link between groups is missed there. Links are confirmed on the full sets. A pair is
+    outside with all, so that no link between groups is missed there. For the last, nodes that are still large branch
+    once more, by the rarest shingles of their sets, one of which similar sets share. Links are confirmed on the full sets. A pair is
     missed only if no tree keeps it together. Sets follow so many tokens at each level that
     the chance of this is at most MOST_MISSED, however deep the trees get.
     """
@@ -91,7 +92,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
 
     links = linked(nodes.select("id", F.col("pivot").alias("other")))
     groups = connected_components(links)
-    for partners in (_second_pivots, _all_others):
+    for partners in (_second_pivots, lambda known: _all_others(known).unionByName(_by_rare_shingles(known, texts, width, percent))):
         more = linked(partners(_with_groups(nodes, groups)))
         if not more.isEmpty():
             links = links.unionByName(more)
@@ -195,12 +196,44 @@ def _second_pivots(known: DataFrame) -> DataFrame:
     return known.where("group <> of_second").select("id", F.col("second").alias("other"))
 
 
+def _with_outsiders(known: DataFrame) -> DataFrame:
+    """Nodes with members outside the group of their pivot, and whether they are small."""
+    return (known.groupBy("node").agg((F.count("*") <= SMALL_NODE).alias("small"), F.count_if(F.col("group") != F.col("of_pivot")).alias("n"))
+            .where("n > 0").select("node", "small"))
+
+
 def _all_others(known: DataFrame) -> DataFrame:
-    """All members of a node for those that are still outside the group of its pivot."""
+    """In small nodes, all members for those that are still outside the group of the pivot."""
+    known = known.join(_with_outsiders(known).where("small"), "node", "left_semi")
     outside = known.where("group <> of_pivot").select("node", F.col("id").alias("other"), F.col("group").alias("of_other"))
     return (outside.join(known, "node").where("of_other <> group and (group = of_pivot or other < id)").select("id", "other"))
 
 
+def _by_rare_shingles(known: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """In large nodes, all that may be similar to those that are still outside the group of the pivot.
+
+    The shingles of each set are put in one order, the rarest in these nodes first. Similar
+    sets a and b share at least (|a| + |b|) * s / (1 + s) shingles for a similarity of s. So
+    the first that they share has so many from there on in both, which leaves few partners
+    in a crowd of near copies: their own changes are rare and come first.
+    """
+    known = known.join(_with_outsiders(known).where("not small"), "node", "left_semi")
+    with temporary(known.sparkSession) as kept:
+        members = kept(known.groupBy("id").agg(F.first("group").alias("group"), F.max(F.col("group") != F.col("of_pivot")).alias("outside")), "members")
+        rows = kept(texts.join(members, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_set_lister(width), "id long, shingle long"), "listed")
+        frequency = rows.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+        ordered = rows.join(frequency, "shingle", "left").groupBy("id").agg(
+            F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "shingle"))).alias("shingles"))
+        n_first = (F.size("shingles") * (100 - percent) / 100).cast("int") + 1
+        first = kept(ordered.select("id", F.size("shingles").alias("size"), F.posexplode(F.slice("shingles", F.lit(1), n_first)).alias("at", "s"))
+                     .where("s.n > 1").select("id", "size", (F.col("size") - F.col("at")).alias("left"), F.col("s.shingle").alias("shingle"))
+                     .join(members, "id"), "rarest")
+        outside = first.where("outside").select("shingle", F.col("id").alias("other"), F.col("size").alias("of_size"),
+                                                F.col("left").alias("of_left"), F.col("group").alias("of_other"))
+        enough = (100 + percent) * F.least("left", "of_left") >= percent * (F.col("size") + F.col("of_size"))
+        return stored(outside.join(first, "shingle").where((F.col("of_other") != F.col("group")) & enough).select("id", "other").distinct(), "rare")
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int, kept: Store) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     needed = kept(pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct(), "needed")
@@ -220,6 +253,14 @@ def _set_maker(width: int):
     return make
 
 
+def _set_lister(width: int):
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, shingles in zip(batch.column("id").to_pylist(), shingle_sets(batch.column("text"), width)):
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(shingles), i, np.int64)), pa.array(shingles.view(np.int64))], ["id", "shingle"])
+    return make
+
+
 def _comparer(percent: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
