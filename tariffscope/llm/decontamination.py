@@ -29,28 +29,27 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, d
     ``near_hits`` lists other places in the same form, where all but ``distance`` words of a
     full window lie at most ``distance`` words from where they would in an exact copy.
 
-    The index stores the positions of all benchmark terms in the corpus. Of each window, the
-    ``distance + 1`` terms with the shortest lists are looked up, as a near copy keeps one of
-    them at least. Their positions, shifted by their offsets in the item, are where the
+    Terms are counted first. The index stores the positions of the ``distance + 1`` rarest
+    terms of each window only, as a near copy keeps one of them at least. Their positions, shifted by their offsets in the item, are where the
     window may lie. The words around them then decide.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     items = stored(benchmark.select(F.col(item_col).alias("item"), words(F.col(item_text_col)).alias("words"))
                    .where(F.size("words") > 0).distinct().withColumn("item_key", F.xxhash64("item", "words")), "items")
     item_terms = items.select("item_key", F.size("words").alias("n_words"), F.posexplode("words").alias("at", "term"))
-    postings = stored(texts.select("id", F.posexplode(words(F.col("text"))).alias("position", "term"))
-                      .join(item_terms.select("term").distinct(), "term"), "postings")
-
-    lengths = postings.groupBy("term").agg(F.count("*").alias("n"))
+    # Counted before the join: a frequent word is one row a task by then.
+    lengths = texts.select(F.explode(words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
     last_start = F.greatest(F.col("n_words") - window, F.lit(0))
-    anchors = (item_terms.join(lengths, "term")
+    windows = (item_terms.join(lengths, "term")
                .withColumn("start", F.explode(F.sequence(F.least(last_start, F.greatest(F.col("at") - window + 1, F.lit(0))),
                                                          F.least(last_start, F.col("at")))))
                .groupBy("item_key", "start").agg(F.sort_array(F.collect_list(F.struct("n", "at", "term"))).alias("rarest"), F.count("*").alias("present"),
                                                  F.first("n_words").alias("n_words"))
-               .where(F.col("present") >= F.when(F.col("n_words") < window, F.col("n_words")).otherwise(window - distance))  # else too few of its words are in the corpus
-               .select("item_key", F.explode(F.slice("rarest", 1, distance + 1)).alias("rarest"))
-               .select("item_key", "rarest.at", "rarest.term").distinct())
+               .where(F.col("present") >= F.when(F.col("n_words") < window, F.col("n_words")).otherwise(window - distance)))  # else too few of its words are in the corpus
+    anchors = stored(windows.select("item_key", F.explode(F.slice("rarest", 1, distance + 1)).alias("rarest"))
+                     .select("item_key", "rarest.at", "rarest.term").distinct(), "anchors")
+    postings = stored(texts.select("id", F.posexplode(words(F.col("text"))).alias("position", "term"))
+                      .join(anchors.select("term").distinct(), "term"), "postings")
     before = F.least("at", F.lit(window - 1))
     around = anchors.join(items, "item_key").select(
         "term", "item", F.reverse(F.slice("words", F.col("at") - before + 1, before)).alias("left"),
