@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from tariffscope.llm.words import _BASE, _INVERSE, _IS_WORD, _VALUE, _offsets, _power, mix, text_blocks
 
 #: Pieces remembered per Python worker before it starts afresh; bounds memory, not results.
-REMEMBERED_PIECES = 1_500_000
+REMEMBERED_PIECES = 500_000
 #: How a word BPE splits text once white space is dropped: contractions, letters, digits, the rest.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
