@@ -10,7 +10,10 @@ planner's size estimate and adaptive execution rather than forced.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tariffscope.functions.billing import overage, round_half_even
@@ -51,6 +54,16 @@ def attach_plans(df: DataFrame, plans: DataFrame, plan_col: str = "plan") -> Dat
     return df.join(terms, df[plan_col] == terms["plan_name"], "left").drop(terms["plan_name"])
 
 
+def charges(fee_factor: float = 1.0, gb_factor: float = 1.0) -> dict[str, Column]:
+    """The four parts of a bill, from its usage beyond the allowances and the tariff's prices.
+
+    The factors raise or lower the base fee and the data price."""
+    return {"fee": F.col("usd_monthly_pay") * fee_factor,
+            "minutes": F.col("excess_minutes") * F.col("usd_per_minute"),
+            "messages": F.col("excess_messages") * F.col("usd_per_message"),
+            "data": F.col("excess_data_gb") * (F.col("usd_per_gb") * gb_factor)}
+
+
 def calculate_revenue(df: DataFrame, digits: int | None = 2) -> DataFrame:
     """Add the three excess columns and ``monthly_revenue``.
 
@@ -70,10 +83,7 @@ def calculate_revenue(df: DataFrame, digits: int | None = 2) -> DataFrame:
         "excess_messages": overage("messages_sent", "messages_included"),
         "excess_data_gb": overage("data_volume_mb", "mb_per_month_included", 1024),
     })
-    revenue = (F.col("usd_monthly_pay")
-               + F.col("excess_minutes") * F.col("usd_per_minute")
-               + F.col("excess_messages") * F.col("usd_per_message")
-               + F.col("excess_data_gb") * F.col("usd_per_gb"))
+    revenue = reduce(add, charges().values())
     if digits is not None:
         revenue = round_half_even(revenue, digits)
     return priced.withColumn("monthly_revenue", revenue)

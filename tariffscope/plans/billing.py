@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tariffscope.operators import allowances, billing, distributions, hypothesis, refunds, repricing, revenue
+from tariffscope.operators import allowances, billing, distributions, hypothesis, refunds, repricing, revenue, unbilled
 from tariffscope.operators.billing import bill_user_months
 from tariffscope.functions.billing import billable_minutes
 from tariffscope.functions.numeric import EXACT_SUM_TYPE, exact_sum
@@ -180,6 +180,18 @@ def cheapest_plan_per_subscriber(spark: SparkSession, data_dir: str) -> DataFram
     return repricing.cheapest_plans(usage_by_user_month(t.calls, t.messages, t.internet), t.users, t.plans)
 
 
+def tariff_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue under changed base fees and data prices, with subscribers staying or switching."""
+    t = load_usage_tables(spark, data_dir)
+    return repricing.tariff_scenarios(usage_by_user_month(t.calls, t.messages, t.internet), t.users, t.plans)
+
+
+def missed_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscriber-months billed at nothing, the reason, and what misspelt plan names cost."""
+    t = load_usage_tables(spark, data_dir)
+    return unbilled.unbilled_months(usage_by_user_month(t.calls, t.messages, t.internet), t.users, t.plans)
+
+
 def touched_keys(new: UsageTables) -> DataFrame:
     """Distinct (user_id, month) pairs that new usage records fall into."""
     parts = [call_records(new.calls), message_records(new.messages), data_records(new.internet)]

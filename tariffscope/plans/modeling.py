@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tariffscope.functions.dates import month_of_index
 from tariffscope.operators import metrics, splits
 from tariffscope.operators import models as ml
 from tariffscope.operators.behavior import (
@@ -21,11 +22,14 @@ from tariffscope.operators.behavior import (
     with_usage_total,
 )
 from tariffscope.operators.ordering import running_sums
+from tariffscope.operators.segments import segment_profile, usage_segments
 from tariffscope.operators.thresholds import choose_threshold
 from tariffscope.operators.tuning import best_candidate, cross_validate
+from tariffscope.operators.usage_history import HISTORY_FEATURES, MONTH_FEATURES, monthly_activity, with_history
 from tariffscope.plans.behavior import clean_split, load_behavior
 from tariffscope.session import checkpoint_shared, report_path
 from tariffscope.sources.files import write_report
+from tariffscope.sources.tables import UsageTables, load_usage_tables
 
 #: Rows in a partition of training rows.
 PARTITION_ROWS = 250_000
@@ -191,6 +195,60 @@ def premium_upsell_leads(spark: SparkSession, data_dir: str) -> DataFrame:
         scored.where(~lead).withColumn("lead_rank", F.lit(None).cast("long")))
 
 
+def churn_warnings(tables: UsageTables, seed: int = 42) -> DataFrame:
+    """Chance that a subscriber active in one of the last three months isn't in the next.
+
+    A logistic regression learns from all earlier months, whose outcomes were known before the
+    first month that it scores. If none of them exists, ``probability`` is NULL; if all had one
+    outcome, it is that outcome. Subscribers of the latest month are ranked, the likeliest to
+    leave first (ties: the smaller id); their own outcome isn't known yet.
+    """
+    months = checkpoint_shared(with_history(monthly_activity(tables)))
+    last = months.agg(F.max("at")).first()[0]
+    past = materialize(ml.as_training(months.where(F.col("at") < F.lit(last) - 2), "churned"))
+    scored = ml.as_training(months.where(F.col("at") >= F.lit(last) - 2), "churned")
+    outcomes = [r["label"] for r in past.select("label").distinct().collect()]
+    if len(outcomes) == 2:
+        model = fit_family(past, ml.ModelSpec("logistic_regression", C=1.0), MONTH_FEATURES + HISTORY_FEATURES, seed)
+        scored = ml.score(model, scored, "logistic_regression").withColumnRenamed("score", "probability")
+    else:
+        scored = scored.withColumn("probability", F.lit(outcomes[0] if outcomes else None).cast("double"))
+    latest = F.col("at") == F.lit(last)
+    scored = checkpoint_shared(scored.select(
+        "user_id", month_of_index("at").alias("month"), F.when(~latest, F.col("churned")).alias("churned"), "probability",
+        (latest & F.col("probability").isNotNull()).alias("warned")))
+    ranked = running_sums(scored.where("warned").withColumn("one", F.lit(1)), [F.col("probability").desc(), F.col("user_id")], {"ahead": "one"})
+    columns = ["user_id", "month", "churned", "probability"]
+    return ranked.select(*columns, (F.col("ahead") + 1).alias("warning_rank")).unionByName(
+        scored.where("not warned").select(*columns, F.lit(None).cast("long").alias("warning_rank")))
+
+
+def churn_warning_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which subscribers are likely to stop using the service next month."""
+    return churn_warnings(load_usage_tables(spark, data_dir))
+
+
+@dataclass
+class SegmentReport:
+    """Each subscriber's segment, and what the segments are like."""
+
+    segments: DataFrame
+    profile: DataFrame
+
+
+def segment_report(behavior: DataFrame, folder: str, k: int = 5) -> SegmentReport:
+    """Segments by usage with their profiles, written to ``folder`` under their names."""
+    everyone = checkpoint_shared(one_per_subscriber(behavior))
+    found = write_report({"segments": usage_segments(everyone, k)}, folder)["segments"]
+    return SegmentReport(found, **write_report({"profile": segment_profile(found, everyone)}, folder))
+
+
+def subscriber_segments(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Groups of subscribers with similar usage. The profile of each, with its premium share, is
+    written to ``out``, a fresh folder by default."""
+    return segment_report(load_behavior(spark, data_dir), out or report_path(spark, "subscriber_segments")).segments
+
+
 def grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random-forest grid (200/400 trees x depth 10/20/unlimited) by five-fold
     positive-class F1; the best candidate is refitted on all training rows."""

@@ -470,3 +470,69 @@ def _rollup(table: str, date: str, value: str) -> str:
 
 
 MONTHLY_ROLLUP_SQL = f"{_rollup('calls', 'call_date', 'duration')} UNION ALL {_rollup('internet', 'session_date', 'mb_used')}"
+
+
+def _plain(name: str) -> str:
+    return f"translate(trim({name}, ' ' || chr(9) || chr(10) || chr(13)), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+
+# Bills once more, with each misspelt plan name corrected in the subscriber table.
+MISSED_REVENUE_SQL = f"""
+WITH readings AS (
+  SELECT user_id, u.plan, min(p.plan_name) AS matched_plan FROM users u LEFT JOIN plans p ON {_plain('u.plan')} = {_plain('p.plan_name')}
+  GROUP BY ALL),
+today AS ({BILLED_USER_MONTHS_SQL}),
+corrected AS (
+  WITH users AS (SELECT user_id, matched_plan AS plan, '' AS city FROM readings)
+  SELECT * FROM ({BILLED_USER_MONTHS_SQL}))
+SELECT t.user_id, t.month, t.plan,
+       CASE WHEN r.user_id IS NULL THEN 'unknown subscriber' WHEN t.plan IS NULL OR {_plain('t.plan')} = '' THEN 'no plan'
+            WHEN r.matched_plan IS NOT NULL THEN 'misspelt plan' ELSE 'no tariff' END AS reason,
+       r.matched_plan, CASE WHEN r.matched_plan IS NOT NULL THEN c.monthly_revenue END AS missed_revenue
+FROM today t LEFT JOIN readings r ON r.user_id = t.user_id
+JOIN corrected c ON c.user_id = t.user_id AND c.month IS NOT DISTINCT FROM t.month
+WHERE t.plan IS NULL OR t.plan NOT IN (SELECT plan_name FROM plans)"""
+
+
+REVENUE_CHANGE_CAUSES_SQL = _billed() + """,
+  b AS (
+    SELECT user_id, plan, CAST(month || '-01' AS DATE) AS m, usd_monthly_pay AS fee, excess_minutes * usd_per_minute AS x,
+           excess_messages * usd_per_message AS y, excess_data_gb * usd_per_gb AS z
+    FROM billed WHERE month IS NOT NULL AND plan IN (SELECT plan_name FROM plans)),
+  grid AS (
+    SELECT plan, CAST(unnest(generate_series(min(m), (SELECT max(m) FROM b), INTERVAL 1 MONTH)) AS DATE) AS m FROM b GROUP BY plan),
+  pairs AS (
+    SELECT g.plan, g.m, n.user_id AS now_id, p.user_id AS previous_id, n.fee + n.x + n.y + n.z AS now_bill,
+           p.fee + p.x + p.y + p.z AS previous_bill, n.x - p.x AS dx, n.y - p.y AS dy, n.z - p.z AS dz,
+           EXISTS (SELECT 1 FROM b e WHERE e.user_id = n.user_id AND e.m < n.m) AS earlier
+    FROM b n FULL JOIN b p ON n.user_id = p.user_id AND n.m = p.m + INTERVAL 1 MONTH
+    RIGHT JOIN grid g ON g.plan = COALESCE(n.plan, p.plan) AND g.m = COALESCE(n.m, p.m + INTERVAL 1 MONTH))
+SELECT plan, strftime(m, '%Y-%m') AS month, COALESCE(sum(previous_bill), 0) AS previous_revenue, COALESCE(sum(now_bill), 0) AS revenue,
+       COALESCE(sum(now_bill) FILTER (previous_id IS NULL AND NOT earlier), 0) AS joined,
+       COALESCE(sum(now_bill) FILTER (previous_id IS NULL AND earlier), 0) AS returned,
+       COALESCE(-sum(previous_bill) FILTER (now_id IS NULL), 0) AS lost, COALESCE(sum(dx), 0) AS minutes_change,
+       COALESCE(sum(dy), 0) AS messages_change, COALESCE(sum(dz), 0) AS data_change
+FROM pairs GROUP BY plan, m"""
+
+
+TARIFF_SCENARIOS_SQL = _billed() + """,
+  f AS (SELECT unnest([0.8, 0.9, 1.0, 1.1, 1.2])::DOUBLE AS f),
+  scenarios AS (SELECT plan_name AS changed_plan, a.f AS fee_factor, b.f AS gb_factor FROM plans, f a, f b),
+  offers AS (
+    SELECT s.*, p.plan_name, minutes_included, messages_included, mb_per_month_included, usd_per_minute, usd_per_message,
+           usd_monthly_pay * CASE WHEN plan_name = changed_plan THEN fee_factor ELSE 1 END AS fee,
+           usd_per_gb * CASE WHEN plan_name = changed_plan THEN gb_factor ELSE 1 END AS gb FROM scenarios s, plans p),
+  totals AS (
+    SELECT changed_plan, fee_factor, gb_factor, o.plan_name, b.user_id, b.plan, sum(CAST(round_even((fee
+             + greatest(total_minutes - o.minutes_included, 0) * o.usd_per_minute
+             + greatest(messages_sent - o.messages_included, 0) * o.usd_per_message
+             + greatest((data_volume_mb - o.mb_per_month_included) / 1024.0, 0) * gb) * 100, 0) AS BIGINT)) AS cents
+    FROM billed b, offers o WHERE b.plan IN (SELECT plan_name FROM plans) GROUP BY ALL),
+  ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY changed_plan, fee_factor, gb_factor, user_id ORDER BY cents, plan_name <> plan, plan_name) AS place
+    FROM totals)
+SELECT changed_plan, fee_factor, gb_factor, sum(cents) FILTER (plan_name = plan) / 100 AS revenue_if_stay,
+       sum(cents) FILTER (place = 1) / 100 AS revenue_if_switch,
+       count(*) FILTER (plan_name = plan AND plan = changed_plan) AS subscribers_now,
+       count(*) FILTER (place = 1 AND plan_name = changed_plan) AS subscribers_then
+FROM ranked GROUP BY ALL"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tariffscope.operators import cohorts, distributions, forecast, hypothesis, revenue
+from tariffscope.operators import cohorts, distributions, forecast, hypothesis, revenue, revenue_changes
 from tariffscope.plans.billing import billed_user_months
 from tariffscope.session import checkpoint_shared
 from tariffscope.sources.tables import load_usage_tables
@@ -100,3 +100,8 @@ def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_plan_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plan's revenue for the next three months, and the last three as a check."""
     return forecast.forecast_revenue(billed_user_months(spark, data_dir))
+
+
+def revenue_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plan's monthly change in revenue, by who joined, left or used more."""
+    return revenue_changes.revenue_change_causes(billed_user_months(spark, data_dir), load_usage_tables(spark, data_dir).plans)

@@ -12,7 +12,9 @@ from tariffscope.operators.cohorts import cohort_lifetime_value
 from tariffscope.operators.forecast import forecast_revenue
 from tariffscope.operators.ordering import running_sums
 from tariffscope.operators.refunds import resent_record_refunds
-from tariffscope.operators.repricing import cheapest_plans
+from tariffscope.operators.repricing import cheapest_plans, tariff_scenarios
+from tariffscope.operators.revenue_changes import revenue_change_causes
+from tariffscope.operators.unbilled import unbilled_months
 from tariffscope.operators.usage import monthly_rollup, usage_by_user_month
 from tariffscope.sources.tables import standardize_usage
 
@@ -77,6 +79,37 @@ def test_cheapest_plan(spark):
     assert {tuple(r)[2:] for r in none.collect()} == {(2, None, None, None, None), (1, None, None, None, None)}
 
 
+def test_months_billed_at_nothing(spark):
+    t = tables(spark, calls=[(str(i), i, "2018-01-01", 110.0) for i in range(1, 8)],
+               users=[(1, "basic", None), (2, " BASIC\n", None), (3, "old", None), (4, " \t", None), (5, None, None), (6, "premium.", None)])
+    found = {k[0]: tuple(r)[2:] for k, r in rows(unbilled_months(usage_by_user_month(t.calls, t.messages, t.internet), t.users, t.plans), "user_id").items()}
+    assert found == {2: (" BASIC\n", "misspelt plan", "basic", 30.0), 3: ("old", "no tariff", None, None), 4: (" \t", "no plan", None, None),
+                     5: (None, "no plan", None, None), 6: ("premium.", "no tariff", None, None), 7: (None, "unknown subscriber", None, None)}
+
+
+def test_causes_of_revenue_changes(spark):
+    t = tables(spark, calls=[("a", 1, "2018-12-01", 110.0), ("b", 1, "2019-01-01", 103.5), ("c", 2, "2018-12-01", 1.0), ("d", 2, "2019-03-01", 1.0),
+                             ("e", 3, "2019-01-09", 1.0), ("f", 4, "2019-04-01", 1.0), ("g", 5, "2018-01-01", 1.0), ("h", 1, "bad", 999.0)],
+               users=[(1, "basic", None), (2, "basic", None), (3, "basic", None), (4, "premium", None), (5, "Basic", None)])
+    found = {k: tuple(r)[2:] for k, r in rows(revenue_change_causes(bill_user_months(t), t.plans), "plan", "month").items()}
+    assert found == {("basic", "2018-12"): (0, 50, 50, 0, 0, 0, 0, 0), ("basic", "2019-01"): (50, 43.5, 20, 0, -20, -6.5, 0, 0),
+                     ("basic", "2019-02"): (43.5, 0, 0, 0, -43.5, 0, 0, 0), ("basic", "2019-03"): (0, 20, 0, 20, 0, 0, 0, 0),
+                     ("basic", "2019-04"): (20, 0, 0, 0, -20, 0, 0, 0), ("premium", "2019-04"): (0, 60, 60, 0, 0, 0, 0, 0)}
+
+
+def test_price_scenarios(spark):
+    t = tables(spark, calls=[("a", 1, "2018-01-01", 140.0), ("b", 2, "2018-01-01", 140.0), ("c", 3, "2018-01-01", 1.0)],
+               users=[(1, "basic", None), (2, "premium", None), (3, "Basic", None)])
+    usage = usage_by_user_month(t.calls, t.messages, t.internet)
+    found = {k: tuple(r)[3:] for k, r in rows(tariff_scenarios(usage, t.users, t.plans, (0.5, 1.0, 2.0)), "changed_plan", "fee_factor", "gb_factor").items()}
+    assert len(found) == 18
+    assert found["basic", 1.0, 1.0] == found["premium", 1.0, 2.0] == (120.0, 120.0, 1, 1)  # both cost 60, so all stay
+    assert found["basic", 0.5, 1.0] == (110.0, 100.0, 1, 2)
+    assert found["premium", 2.0, 1.0] == (180.0, 120.0, 1, 0)
+    one = tariff_scenarios(usage, t.users, t.plans.where("plan_name = 'basic'"), (2.0,)).collect()
+    assert [tuple(r)[3:] for r in one] == [(80.0, 80.0, 1, 1)]
+
+
 BILLS = "user_id long, plan string, month string, monthly_revenue double"
 
 
