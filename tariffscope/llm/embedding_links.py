@@ -15,7 +15,7 @@ from tariffscope.llm.storage import stored
 #: Vectors per shard at most; up to LEAST_SHARDS times as many, the number of shards stays the same.
 SHARD_ROWS = 250_000
 LEAST_SHARDS = 8
-#: Queries with links that an audit needs: if none of so many misses any, recall is RECALL or more with 95 % confidence.
+#: Planted copies in an audit: if a search finds all of so many, recall is RECALL or more with 95 % confidence.
 AUDITED = 600
 #: Queries compared with a whole shard at once.
 BLOCK = 128
@@ -31,11 +31,11 @@ def similar_embeddings(vectors: DataFrame, least: float = 0.9, id_col: str = "ve
     components is linked with nothing, and so are vectors of different lengths. Ids should be unique.
 
     Each shard gets a graph, and the vectors of every shard are searched in all graphs.
-    Found pairs are confirmed in double precision. For a sample of each search that holds
-    enough vectors with links, all vectors of the shard are compared, too; while the search
-    misses more than 0.5 % of a vector's links on average, it is repeated with wider beams.
-    Where links are too rare for such a sample, all vectors are compared. Links within a shard are merged into groups there, so
-    that a vector passes on one link for each group it touches, not for each member.
+    Found pairs are confirmed in double precision. Each graph is audited with planted near copies
+    of its own vectors: while a search misses more than 0.5 % of them, its beam is widened. Only
+    a graph that fails with every beam has all its vectors compared. Links within a shard are
+    merged into groups there, so that a vector passes on one link for each group it touches, not
+    for each member.
     """
     rows = stored(vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector")), "vectors")
     usable = rows.where("id is not null and vector is not null and size(vector) > 0").where(
@@ -43,7 +43,7 @@ def similar_embeddings(vectors: DataFrame, least: float = 0.9, id_col: str = "ve
     shards = max(LEAST_SHARDS, -(-usable.count() // SHARD_ROWS))
     dealt = usable.withColumn("length", F.size("vector")).withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
     graphs = stored(dealt.groupBy("length", "shard").applyInArrow(
-        _builder(least), "length int, shard int, n int, ids binary, vectors binary, layers array<binary>, groups binary, links binary"), "graphs")
+        _builder(least), "length int, shard int, n int, beam int, ids binary, vectors binary, layers array<binary>, groups binary, links binary"), "graphs")
     asked = graphs.select("length", F.col("shard").alias("from_shard"), F.col("ids").alias("from_ids"), F.col("vectors").alias("from_vectors"))
     pairs = (asked.join(graphs.drop("links"), "length").where("from_shard <> shard")
              .repartition(shards * shards, "length", "from_shard", "shard"))
@@ -57,47 +57,49 @@ def similar_embeddings(vectors: DataFrame, least: float = 0.9, id_col: str = "ve
                     F.coalesce("component", "id").alias("component_id")))
 
 
-def _links(graph, unit: np.ndarray, queries: np.ndarray, least: float, beam: int = 32) -> tuple[np.ndarray, np.ndarray]:
-    """Confirmed pairs (query, vector), searched with wider and wider beams until an audit passes.
+def _audited_beam(graph, unit: np.ndarray, least: float, beam: int = 32) -> int:
+    """The least beam, doubled from ``beam``, with which a search finds planted links.
 
-    The audit holds the search against AUDITED queries that are known to have links, and
-    takes the mean of their recalls. Where so few have links that all were compared, or the
-    widest beam fails, the pairs come from comparing all.
+    The audit draws up to AUDITED of the graph's vectors and turns each by a random angle that
+    leaves a cosine between ``least`` and 1. A search from there must lead back to the vector.
+    So recall is measured on any table, with or without links of its own. If no beam passes, the
+    result is as large as the graph.
     """
-    def confirmed(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        exact = np.concatenate([np.einsum("ij,ij->i", queries[left[i: i + 65536]], unit[right[i: i + 65536]])
-                                for i in range(0, max(1, len(left)), 65536)])
-        return left[exact >= least], right[exact >= least]
-
-    def compared(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        left, right = np.nonzero(queries[block] @ unit.T >= least - _ROUNDING)
-        return confirmed(block[left], right)
-
-    def searched(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        left, right = graph.within(queries[block], least - _ROUNDING, beam)
-        return confirmed(block[left], right)
-
-    def counts(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Links per query, without those of a vector to itself."""
-        return np.bincount(left[left != right] if queries is unit else left, minlength=len(queries))
-
-    order = np.random.default_rng(len(queries)).permutation(len(queries))
-    blocks = [order[i: i + BLOCK] for i in range(0, len(order), BLOCK)]
-    pairs, truth = [], np.zeros(len(queries), np.int64)
-    for block in blocks:
-        pairs.append(compared(block))
-        truth += counts(*pairs[-1])
-        if np.count_nonzero(truth) >= AUDITED:
-            break
-    linked = np.flatnonzero(truth)
-    while len(pairs) < len(blocks):
-        if np.mean(counts(*searched(linked))[linked] / truth[linked]) >= RECALL:
-            return searched(np.arange(len(queries)))
-        if beam >= len(unit):
-            pairs += [compared(block) for block in blocks[len(pairs):]]
+    rng = np.random.default_rng(len(unit))
+    drawn = rng.permutation(len(unit))[:AUDITED]
+    source = unit[drawn]
+    aside = rng.normal(size=source.shape)
+    aside -= np.einsum("ij,ij->i", aside, source)[:, None] * source
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-300)
+    cosine = rng.uniform(least, 1, (len(drawn), 1))
+    planted = cosine * source + np.sqrt(1 - cosine ** 2) * aside
+    while beam < len(unit):
+        left, right = graph.within(planted, least - _ROUNDING, beam)
+        if np.count_nonzero(drawn[left] == right) >= RECALL * len(drawn):
+            return beam
         beam *= 2
-    left, right = zip(*pairs)
-    return np.concatenate(left), np.concatenate(right)
+    return len(unit)
+
+
+def _links(graph, unit: np.ndarray, queries: np.ndarray, least: float, beam: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, vector) of a cosine of ``least`` or more, confirmed in double precision.
+
+    They come from the graph, searched with a beam that passes the audit. Where that beam is as
+    large as the graph, all its vectors are compared instead.
+    """
+    beam = beam or _audited_beam(graph, unit, least)
+
+    def near(first: int) -> tuple[np.ndarray, np.ndarray]:
+        left, right = np.nonzero(queries[first: first + BLOCK] @ unit.T >= least - _ROUNDING)
+        return left + first, right
+
+    if beam < len(unit):
+        left, right = graph.within(queries, least - _ROUNDING, beam)
+    else:
+        left, right = (np.concatenate(x) for x in zip(*[near(i) for i in range(0, max(1, len(queries)), BLOCK)]))
+    exact = np.concatenate([np.einsum("ij,ij->i", queries[left[i: i + 65536]], unit[right[i: i + 65536]])
+                            for i in range(0, max(1, len(left)), 65536)])
+    return left[exact >= least], right[exact >= least]
 
 
 def _builder(least: float):
@@ -112,7 +114,8 @@ def _builder(least: float):
         order = np.random.default_rng(len(ids)).permutation(np.argsort(ids, kind="stable"))
         ids, unit = ids[order], unit[order]
         graph = SmallWorld(unit)
-        left, right = _links(graph, unit, unit, least)
+        beam = _audited_beam(graph, unit, least)
+        left, right = _links(graph, unit, unit, least, beam)
         left, right = left[left != right], right[left != right]
         group = ids.copy()
         while True:  # smallest id over all links, then over whole chains
@@ -124,6 +127,7 @@ def _builder(least: float):
         count = np.bincount(left, minlength=len(ids)).astype(np.int64)
         return pa.table({
             "length": pa.array([length], pa.int32()), "shard": table.column("shard").slice(0, 1), "n": pa.array([len(ids)], pa.int32()),
+            "beam": pa.array([beam], pa.int32()),
             "ids": pa.array([ids.tobytes()], pa.binary()), "vectors": pa.array([unit.tobytes()], pa.binary()),
             "layers": pa.array([[x.tobytes() for x in graph.layers]], pa.list_(pa.binary())),
             "groups": pa.array([group.tobytes()], pa.binary()), "links": pa.array([count.tobytes()], pa.binary())})
@@ -155,7 +159,7 @@ def _searcher(least: float):
                 unit = _numbers(row["vectors"], np.float64).reshape(-1, length)
                 layers = [_numbers(x, np.int32).reshape(-1, 2 * CHOSEN) for x in row["layers"].values]
                 ids, queries = _numbers(row["from_ids"], np.int64), _numbers(row["from_vectors"], np.float64).reshape(-1, length)
-                left, right = _links(SmallWorld(unit, layers), unit, queries, least)
+                left, right = _links(SmallWorld(unit, layers), unit, queries, least, row["beam"].as_py())
                 touched = np.unique(np.stack([left, _numbers(row["groups"], np.int64)[right]], axis=1), axis=0)
                 cuts = np.searchsorted(touched[:, 0], np.arange(len(ids) + 1))
                 yield _found(ids, np.bincount(left, minlength=len(ids)).astype(np.int64),
