@@ -136,3 +136,14 @@ def test_documents_are_packed_whole(docs, texts):
         ends[r["sequence_id"]] += r["length"]
     assert len(rows) == len(expected) and max(ends.values()) <= 100 and len(ends) <= -(-sum(map(len, ids)) // 100) + 1
     assert pack_documents(docs.where("false"), tokenizer_file("word_bpe_49k.json")).count() == 0
+
+
+def test_texts_of_a_single_file_are_encoded_by_several_tasks(spark, texts):
+    least = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    spark.conf.set(least, "1k")  # so that these few texts count as many
+    try:
+        one = spark.createDataFrame(list(enumerate(texts * 5)), "doc_id long, text string").coalesce(1)
+        packed = pack_documents(one, tokenizer_file("word_bpe_49k.json"))
+        assert len([f for f in packed.inputFiles() if "/pieces-" in f]) > 1
+    finally:
+        spark.conf.unset(least)
