@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tariffscope.operators.behavior import BEHAVIOR_TYPES
-from tariffscope.operators.models import ModelSpec, model_pipeline
+from tariffscope.operators.models import ModelSpec, classifier, model_pipeline
 from tariffscope.operators.thresholds import THRESHOLDS, choose_threshold
 from tariffscope.operators.tuning import cross_validate
 from tariffscope.plans import modeling
@@ -115,3 +115,7 @@ def test_a_larger_forest_votes_with_all_its_trees(spark):
     small, large = cross_validate(rows, "random_forest", {"numTrees": [1, 30], "maxDepth": [2]}, ["x"], folds=2)
     assert (small.spec.params["numTrees"], large.spec.params["numTrees"]) == (1, 30)
     assert large.mean_f1 > 0.5
+
+
+def test_forests_do_not_send_grown_trees_to_the_tasks(spark):
+    assert classifier(ModelSpec("random_forest", {"numTrees": 3})).getCacheNodeIds()
