@@ -72,8 +72,8 @@ def assign_row_ids(df: DataFrame, name: str = "user_id") -> DataFrame:
 
     Rows keep their file order inside a read partition; the split (file and
     byte offset) orders the partitions' blocks. Block sizes are counted in one
-    small aggregation and prefix-summed, so no task holds more than its own
-    split. Must be applied directly to a file read, before any shuffle.
+    small aggregation, prefix-summed and broadcast, so rows stay in the task that
+    read them and none sorts a whole split. Must be applied directly to a file read, before any shuffle.
     """
     tagged = df.select(
         "*", F.input_file_name().alias("_file"), F.input_file_block_start().alias("_block"),
@@ -83,6 +83,6 @@ def assign_row_ids(df: DataFrame, name: str = "user_id") -> DataFrame:
     w = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select("_file", "_block", "_first",
                            F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    numbered = tagged.join(blocks, ["_file", "_block"])
+    numbered = tagged.join(F.broadcast(blocks), ["_file", "_block"])
     rid = (F.col("_offset") + F.col("_mono") - F.col("_first")).cast("bigint")
     return numbered.select(rid.alias(name), *[F.col(f"`{c}`") for c in df.columns if c != name])

@@ -1,5 +1,8 @@
 """Tables of several part files: streams that restart, and CSV parts whose headers differ."""
 
+from pyspark.sql import functions as F
+
+from tariffscope.operators.ordering import assign_row_ids
 from tariffscope.plans import streams
 from tariffscope.sources.files import read_csv, write_csv
 from tariffscope.sources.tables import read_table
@@ -23,3 +26,20 @@ def test_csv_keeps_spaces_and_binds_each_file_by_its_header(spark, tmp_path):
     write_csv(spark.createDataFrame([(2, " x")], "n int, plan string").coalesce(1), f"{path}/b")
     rows = read_csv(spark, f"{path}/*", {"n": "int", "plan": "string"}).select("plan", "n").collect()
     assert sorted(map(tuple, rows)) == [(" x", 2), ("surf ", 1)]
+
+
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_row_numbers_need_no_shuffle_of_the_rows(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    spark.range(1000).repartition(3).sortWithinPartitions("id").write.parquet(path)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the table of splits were thought to be large
+    try:
+        numbered = assign_row_ids(spark.read.parquet(path), "row")
+        assert "SortMergeJoin" not in plan(numbered)
+        assert numbered.agg(F.min("row"), F.max("row"), F.count_distinct("row")).first()[:] == (0, 999, 1000)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
