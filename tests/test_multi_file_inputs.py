@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tariffscope.operators.ordering import assign_row_ids
 from tariffscope.plans import streams
-from tariffscope.sources.files import read_csv, write_csv
+from tariffscope.sources.files import _headers, read_csv, write_csv
 from tariffscope.sources.tables import read_table
 
 
@@ -32,6 +32,13 @@ def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_headers_are_found_without_sorting_the_lines(spark):
+    lines = spark.createDataFrame([("a", "x,y", 0), ("a", "1,2", 1), ("b", "x,y", 2), ("c", "y,x", 3)], "file string, value string, n long")
+    found = {r["file"]: r["header"] for r in _headers(lines).collect()}
+    assert found["a"] == found["b"] != found["c"]
+    assert "Sort" not in plan(_headers(lines))
+
+
 def test_row_numbers_need_no_shuffle_of_the_rows(spark, tmp_path):
     path = str(tmp_path / "rows")
     spark.range(1000).repartition(3).sortWithinPartitions("id").write.parquet(path)
