@@ -14,6 +14,8 @@ from tariffscope.llm.words import mix, text_blocks, word_hashes
 
 #: Text that one task counts or scores at a time.
 PART_BYTES = 12 << 20
+#: Keys of a part are summed in so many steps.
+RANGES = 16
 #: How many observations the lower order is worth in every state.
 BACKOFF_WEIGHT = 200.0
 
@@ -50,11 +52,11 @@ def score_texts(docs: DataFrame, training: str = "true", part_bytes: int = PART_
     texts = texts.withColumn("part", F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(parts)).cast("int"))
     asked = texts.groupBy("part").applyInArrow(_ask(groups), "key_group int, part int, keys binary, counts binary")
     answers = stored(asked.groupBy("key_group").applyInArrow(
-        _answer, "part int, keys binary, counts binary, tokens long, distinct_tokens long"), "ngram-counts")
+        _answer, "part int, key_group int, changed binary, counts binary, tokens long, distinct_tokens long"), "ngram-counts")
     total = answers.where("part is null").agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct_tokens"), F.lit(0))).first()
-    replies = answers.where("part is not null").select("part", "keys", "counts")
+    replies = answers.where("part is not null").select("part", "key_group", "changed", "counts")
     return texts.groupBy("part").cogroup(replies.groupBy("part")).applyInArrow(
-        _walk(total[0], total[1], backoff_weight),
+        _walk(total[0], total[1], backoff_weight, groups),
         "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double").withColumnRenamed("id", id_col)
 
 
@@ -76,21 +78,29 @@ def _keys(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _part_counts(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """All keys of a part, sorted, and how often each occurs in its training texts."""
     training = np.asarray(table.column("training").to_numpy(), bool)
-    keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint32)]
     for first, end, tokens, at in _tokens(table):
         counted = np.repeat(training[first:end], np.diff(at))
         for own in _keys(tokens):
             unique, inverse = np.unique(own, return_inverse=True)
             keys.append(unique)
-            counts.append(np.bincount(inverse, weights=counted, minlength=len(unique)).astype(np.int64))
-    return _summed(np.concatenate(keys), np.concatenate(counts))
+            counts.append(np.bincount(inverse, weights=counted, minlength=len(unique)).astype(np.uint32))
+    return _merged(keys, counts)
+
+
+def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The sums over sorted lists of keys, one range of keys after the other: sorting takes several times its input in memory."""
+    borders = np.array([(r << 64) // RANGES for r in range(1, RANGES)], np.uint64)
+    cuts = [[0, *np.searchsorted(k, borders).tolist(), len(k)] for k in keys]
+    sums = [_summed(*(np.concatenate([x[c[r]: c[r + 1]] for x, c in zip(column, cuts)]) for column in (keys, counts))) for r in range(RANGES)]
+    return np.concatenate([k for k, _ in sums]), np.concatenate([n for _, n in sums])
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(keys, kind="stable")
     keys, counts = keys[order], counts[order]
     start = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-    return keys[start], np.add.reduceat(counts, start) if len(keys) else counts
+    return keys[start], np.add.reduceat(counts, start, dtype=np.int64) if len(keys) else counts.astype(np.int64)
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -99,18 +109,22 @@ def _packed(values: np.ndarray) -> bytes:
     return steps.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
-def _unpacked(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+def _unpacked(column: pa.ChunkedArray, kind: type) -> Iterator[np.ndarray]:
     size = np.dtype(kind).itemsize
-    return [np.cumsum(np.ascontiguousarray(np.frombuffer(value.as_buffer(), np.uint8).reshape(size, -1).T).view(kind).ravel(), dtype=kind)
-            for value in column]
+    for value in column:
+        yield np.cumsum(np.ascontiguousarray(np.frombuffer(value.as_buffer(), np.uint8).reshape(size, -1).T).view(kind).ravel(), dtype=kind)
+
+
+def _group_cuts(keys: np.ndarray, groups: int) -> np.ndarray:
+    """Where each group begins. Keys are sorted and evenly spread, so equal ranges of keys make the groups."""
+    borders = [(g << 64) // groups for g in range(groups)]
+    return np.append(np.searchsorted(keys, np.array(borders, np.uint64)), len(keys))
 
 
 def _ask(groups: int):
     def ask(table: pa.Table) -> pa.Table:
         keys, counts = _part_counts(table)
-        # Keys are sorted and evenly spread, so equal ranges of keys make the groups.
-        borders = [(g << 64) // groups for g in range(groups)]
-        cuts = np.append(np.searchsorted(keys, np.array(borders, np.uint64)), len(keys))
+        cuts = _group_cuts(keys, groups)
         part = table.column("part")[0].as_py()
         return pa.table({
             "key_group": pa.array(range(groups), pa.int32()), "part": pa.array([part] * groups, pa.int32()),
@@ -120,35 +134,40 @@ def _ask(groups: int):
 
 
 def _answer(table: pa.Table) -> pa.Table:
-    """Sum the counts of a group of keys; tell each part the sums that it can't know itself."""
-    asked = _unpacked(table.column("keys"), np.uint64)
-    own = np.concatenate(_unpacked(table.column("counts"), np.uint32)).astype(np.int64)
+    """Sum the counts of a group of keys; tell each part the sums that it can't know itself.
+
+    A part finds its keys again in the same order, so one bit for each says whether its sum follows.
+    """
+    asked = list(_unpacked(table.column("keys"), np.uint64))
+    own = np.concatenate([*_unpacked(table.column("counts"), np.uint32)]).astype(np.int64)
     every = np.concatenate(asked)
     keys, sums = _summed(every, own)
     known = sums[np.searchsorted(keys, every)]
     single = (keys & _ONE).astype(bool)
-    parts, found, counts, at = [], [], [], 0
-    for part, mine in zip(table.column("part").to_pylist(), asked):
+    changed, counts, at = [], [], 0
+    for mine in asked:
         differs = known[at: at + len(mine)] != own[at: at + len(mine)]
-        parts.append(part)
-        found.append(_packed(mine[differs]))
+        changed.append(np.packbits(differs).tobytes())
         counts.append(_packed(known[at: at + len(mine)][differs]))
         at += len(mine)
-    n = len(parts)
-    return pa.table({"part": pa.array([*parts, None], pa.int32()), "keys": pa.array([*found, b""], pa.binary()),
+    n = len(asked)
+    return pa.table({"part": pa.array([*table.column("part").to_pylist(), None], pa.int32()),
+                     "key_group": pa.array([*table.column("key_group").to_pylist(), None], pa.int32()), "changed": pa.array([*changed, b""], pa.binary()),
                      "counts": pa.array([*counts, b""], pa.binary()),
                      "tokens": pa.array([0] * n + [int(sums[single].sum())], pa.int64()),
                      "distinct_tokens": pa.array([0] * n + [int(np.count_nonzero(sums[single]))], pa.int64())})
 
 
-def _walk(total: int, distinct: int, weight: float):
+def _walk(total: int, distinct: int, weight: float, groups: int):
     def walk(texts: pa.Table, replies: pa.Table) -> pa.Table:
         names = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
         if not texts.num_rows:
             return pa.table({"id": pa.array([], pa.int64()), **{n: pa.array([], pa.float64() if "score" in n else pa.int64()) for n in names}})
         keys, counts = _part_counts(texts)
-        for found, sums in zip(_unpacked(replies.column("keys"), np.uint64), _unpacked(replies.column("counts"), np.int64)):
-            counts[np.searchsorted(keys, found)] = sums
+        cuts = _group_cuts(keys, groups)
+        for group, changed, sums in zip(replies.column("key_group").to_pylist(), replies.column("changed"), _unpacked(replies.column("counts"), np.int64)):
+            own = counts[cuts[group]: cuts[group + 1]]
+            own[np.unpackbits(np.frombuffer(changed.as_buffer(), np.uint8), count=len(own)).astype(bool)] = sums
         out: dict[str, list] = {n: [] for n in names}
         for first, end, tokens, at in _tokens(texts):
             single, pair = _keys(tokens)
