@@ -32,7 +32,8 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, d
     Terms are counted first. Only the ``distance + 1`` rarest terms of each window anchor it, as
     a near copy keeps one of them at least. Wherever an anchor occurs in a text, the words around
     it are compared with those around it in the item, in the same pass, so that no more than the
-    places where enough words agree is grouped by document.
+    places where enough words agree is grouped by document. For this, every executor holds the
+    anchors of the whole benchmark, at most ``4 * window`` words for each word of it.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     items = stored(benchmark.select(F.col(item_col).alias("item"), words(F.col(item_text_col)).alias("words"))
@@ -61,7 +62,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, d
     start = F.greatest(F.col("position") - F.size("left") - distance, F.lit(0))
     nearby = F.slice("words", start + 1, n_others + 1 + 2 * distance)
     shift = F.greatest(F.col("position") - (window - 1 + distance), F.lit(0))
-    places = (split.select("id", "digest", "words", F.posexplode_outer("words").alias("position", "term")).join(anchors, "term")
+    places = (split.select("id", "digest", "words", F.posexplode_outer("words").alias("position", "term")).join(F.broadcast(anchors), "term")
               .where(F.size(F.array_except("others", nearby)) <= F.col("may_lack"))
               .select("id", "digest", "item", "left", "right", "needed", "position", F.size("words").alias("n_words"), shift.alias("shift"),
                       F.slice("words", shift + 1, 2 * (window + distance) - 1).alias("context")))
