@@ -24,6 +24,8 @@ MOST_LEVELS = 12
 MOST_MISSED = 0.001
 #: Pairs whose minima agree less often can't plausibly reach the least similarity (over four standard deviations).
 SLACK = 0.3
+#: Longs of the parity bits of a set: each shingle flips one of the bits.
+PARITY_LONGS = 16
 
 _random = np.random.default_rng(20240229)
 _FACTORS = _random.integers(0, 1 << 64, MINIMA, dtype=np.uint64) | np.uint64(1)
@@ -59,6 +61,12 @@ def minima(shingles: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """Which of the bits an odd number of shingles falls on. Two sets differ by one shingle at least for each bit that differs."""
+    bits = np.bincount((shingles >> np.uint64(32)).astype(np.int64) % (64 * PARITY_LONGS), minlength=64 * PARITY_LONGS) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents that are linked, directly or over others, by similar shingle sets.
@@ -74,14 +82,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     node's path, until they are small or hold near copies only. In every such node, all are
     compared with one member, those that it doesn't reach with another, and those still
     outside with all, so that no link between groups is missed there. For the last, nodes that are still large branch
-    once more, by the rarest shingles of their sets, one of which similar sets share. Links are confirmed on the full sets. A pair is
+    once more, by the rarest shingles of their sets, one of which similar sets share. Pairs whose parity bits show
+    that their sets differ too much are dropped where they arise. Links are confirmed on the full sets. A pair is
     missed only if no tree keeps it together. Sets follow so many tokens at each level that
     the chance of this is at most MOST_MISSED, however deep the trees get.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    sketches = stored(texts.mapInArrow(_sketcher(width), "id long, n_shingles long, high long, low long, minima array<int>"), "sketches")
+    sketches = stored(texts.mapInArrow(_sketcher(width), "id long, n_shingles long, high long, low long, minima array<int>, parity array<long>"), "sketches")
     sets = stored(sketches.where("n_shingles > 0 and id is not null").groupBy("high", "low")
-                  .agg(F.min(F.struct("id", "minima")).alias("s")).select("high", "low", "s.id", "s.minima"), "sets")
+                  .agg(F.min(F.struct("id", "minima", F.struct("n_shingles", "parity").alias("bits"))).alias("s")).select("high", "low", "s.id", "s.minima", "s.bits"), "sets")
     with temporary(docs.sparkSession) as kept:
         nodes = stored(_leaves(sets, percent, kept), "nodes")
 
@@ -92,7 +101,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
 
     links = linked(nodes.select("id", F.col("pivot").alias("other")))
     groups = connected_components(links)
-    for partners in (_second_pivots, lambda known: _all_others(known).unionByName(_by_rare_shingles(known, texts, width, percent))):
+    for partners in (_second_pivots, lambda known: _all_others(known).unionByName(_by_rare_shingles(known, sets, texts, width, percent))):
         more = linked(partners(_with_groups(nodes, groups)))
         if not more.isEmpty():
             links = links.unionByName(more)
@@ -106,20 +115,25 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
 def _sketcher(width: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, high, low, least = [], [], [], []
+            n, high, low, least, bits = [], [], [], [], []
             for shingles in shingle_sets(batch.column("text"), width):
                 n.append(len(shingles))
                 high.append(int(np.bitwise_xor.reduce(mix(shingles)).view(np.int64)))
                 low.append(int(np.add.reduce(shingles).view(np.int64)))
                 least.append(minima(shingles))
-            flat = np.concatenate(least) if least else np.zeros(0, np.int32)
+                bits.append(parity(shingles))
             yield pa.RecordBatch.from_arrays([
                 batch.column("id").cast(pa.int64()), pa.array(n, pa.int64()), pa.array(high, pa.int64()), pa.array(low, pa.int64()),
-                pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1, dtype=np.int32) * MINIMA), pa.array(flat)),
-            ], ["id", "n_shingles", "high", "low", "minima"])
+                _lists(least, MINIMA, np.int32), _lists(bits, PARITY_LONGS, np.int64),
+            ], ["id", "n_shingles", "high", "low", "minima", "parity"])
     return sketch
 
 
+def _lists(rows: list[np.ndarray], width: int, kind: type) -> pa.ListArray:
+    flat = np.concatenate([np.zeros(0, kind), *rows])
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * width), pa.array(flat))
+
+
 def missed(similarity: float, tokens: float, levels: int = MOST_LEVELS) -> float:
     """The chance that every tree parts a pair, if sets follow ``tokens`` tokens on average at each level."""
     whole, rest = int(tokens), tokens % 1
@@ -174,13 +188,20 @@ def _agreement(a: Column, b: Column) -> Column:
     return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) / MINIMA
 
 
+def _may_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether two sets could be similar by their sizes and parity bits; true for all that are."""
+    differing = sum((F.bit_count(F.get(f"{a}.parity", F.lit(i)).bitwiseXOR(F.get(f"{b}.parity", F.lit(i)))) for i in range(PARITY_LONGS)), F.lit(0))
+    return (100 + percent) * differing <= (100 - percent) * (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles"))
+
+
 def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs whose minima agree about as often as those of similar sets do."""
+    """Distinct pairs whose minima agree about as often as those of similar sets do, and whose parity bits allow it."""
     def side(name: str) -> DataFrame:
-        return sets.select(F.col("id").alias(name), F.col("minima").alias(f"of_{name}"))
+        return sets.select(F.col("id").alias(name), F.col("minima").alias(f"of_{name}"), F.col("bits").alias(f"bits_{name}"))
 
     return (pairs.distinct().join(side("a"), "a").join(side("b"), "b")
-            .where(_agreement(F.col("of_a"), F.col("of_b")) >= percent / 100 - SLACK).select("a", "b"))
+            .where(_may_be_similar("bits_a", "bits_b", percent) & (_agreement(F.col("of_a"), F.col("of_b")) >= percent / 100 - SLACK))
+            .select("a", "b"))
 
 
 def _with_groups(nodes: DataFrame, groups: DataFrame) -> DataFrame:
@@ -209,7 +230,7 @@ def _all_others(known: DataFrame) -> DataFrame:
     return (outside.join(known, "node").where("of_other <> group and (group = of_pivot or other < id)").select("id", "other"))
 
 
-def _by_rare_shingles(known: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _by_rare_shingles(known: DataFrame, sets: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """In large nodes, all that may be similar to those that are still outside the group of the pivot.
 
     The shingles of each set are put in one order, the rarest in these nodes first. Similar
@@ -219,7 +240,8 @@ def _by_rare_shingles(known: DataFrame, texts: DataFrame, width: int, percent: i
     """
     known = known.join(_with_outsiders(known).where("not small"), "node", "left_semi")
     with temporary(known.sparkSession) as kept:
-        members = kept(known.groupBy("id").agg(F.first("group").alias("group"), F.max(F.col("group") != F.col("of_pivot")).alias("outside")), "members")
+        members = kept(known.groupBy("id").agg(F.first("group").alias("group"), F.max(F.col("group") != F.col("of_pivot")).alias("outside"))
+                       .join(sets.select("id", "bits"), "id"), "members")
         rows = kept(texts.join(members, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_set_lister(width), "id long, shingle long"), "listed")
         frequency = rows.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
         ordered = rows.join(frequency, "shingle", "left").groupBy("id").agg(
@@ -229,9 +251,10 @@ def _by_rare_shingles(known: DataFrame, texts: DataFrame, width: int, percent: i
                      .where("s.n > 1").select("id", "size", (F.col("size") - F.col("at")).alias("left"), F.col("s.shingle").alias("shingle"))
                      .join(members, "id"), "rarest")
         outside = first.where("outside").select("shingle", F.col("id").alias("other"), F.col("size").alias("of_size"),
-                                                F.col("left").alias("of_left"), F.col("group").alias("of_other"))
+                                                F.col("left").alias("of_left"), F.col("group").alias("of_other"), F.col("bits").alias("of_bits"))
         enough = (100 + percent) * F.least("left", "of_left") >= percent * (F.col("size") + F.col("of_size"))
-        return stored(outside.join(first, "shingle").where((F.col("of_other") != F.col("group")) & enough).select("id", "other").distinct(), "rare")
+        similar = enough & _may_be_similar("bits", "of_bits", percent)
+        return stored(outside.join(first, "shingle").where((F.col("of_other") != F.col("group")) & similar).select("id", "other").distinct(), "rare")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int, kept: Store) -> DataFrame:
