@@ -271,8 +271,10 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int, kep
 def _set_maker(width: int):
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [s.tobytes() for s in shingle_sets(batch.column("text"), width)]
-            yield pa.RecordBatch.from_arrays([batch.column("id").cast(pa.int64()), pa.array(found, pa.binary())], ["id", "shingles"])
+            for i in range(0, batch.num_rows, 1000):  # sets are larger than their texts
+                part = batch.slice(i, 1000)
+                found = [s.tobytes() for s in shingle_sets(part.column("text"), width)]
+                yield pa.RecordBatch.from_arrays([part.column("id").cast(pa.int64()), pa.array(found, pa.binary())], ["id", "shingles"])
     return make
 
 
