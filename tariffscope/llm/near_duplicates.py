@@ -1,4 +1,4 @@
-"""Near-duplicate documents by a chosen-path similarity join over shingle sets."""
+"""Near-duplicate documents by a minwise similarity join over shingle sets."""
 
 from __future__ import annotations
 
@@ -14,18 +14,21 @@ from tariffscope.llm.components import connected_components
 from tariffscope.llm.storage import Store, stored, temporary
 from tariffscope.llm.words import mix, text_blocks, word_hashes
 
-#: Minwise tokens kept of each set. Every tree starts at one of its own and picks others by path.
+#: Minwise tokens kept of each set. Sets share a node where as many as TOGETHER chosen ones agree.
 MINIMA = 32
-TREES = 16
-#: Nodes up to this size aren't branched any more.
+TOGETHER = 3
+#: In nodes up to this size, all that stay outside the pivot's group are compared.
 SMALL_NODE = 8
-MOST_LEVELS = 12
-#: Chance at most that no tree keeps a pair of the least similarity together, even at the last level.
+#: Chance at most that a pair of the least similarity shares no node.
 MOST_MISSED = 0.001
 #: Pairs whose minima agree less often can't plausibly reach the least similarity (over four standard deviations).
 SLACK = 0.3
 #: Longs of the parity bits of a set: each shingle flips one of the bits.
 PARITY_LONGS = 16
+#: Shingles are counted by so many leading bits of their hashes, to put the rare ones first.
+COUNTED_BITS = 18
+#: Bits of a membership filter for each id in it; one in so many other ids passes, too.
+FILTER_BITS = 16
 
 _random = np.random.default_rng(20240229)
 _FACTORS = _random.integers(0, 1 << 64, MINIMA, dtype=np.uint64) | np.uint64(1)
@@ -77,15 +80,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     without words, or a null one, is linked with nothing. Rows that repeat an id count as
     one document. A row with a null id is compared with nothing.
 
-    Equal sets are one set from the start. In each of several trees, sets that share a
-    chosen minwise token share a node, and nodes branch by further tokens, chosen by the
-    node's path, until they are small or hold near copies only. In every such node, all are
-    compared with one member, those that it doesn't reach with another, and those still
-    outside with all, so that no link between groups is missed there. For the last, nodes that are still large branch
-    once more, by the rarest shingles of their sets, one of which similar sets share. Pairs whose parity bits show
-    that their sets differ too much are dropped where they arise. Links are confirmed on the full sets. A pair is
-    missed only if no tree keeps it together. Sets follow so many tokens at each level that
-    the chance of this is at most MOST_MISSED, however deep the trees get.
+    Equal sets are one set from the start. Sets that agree in a few chosen minwise tokens share
+    a node. In every node, all are compared with one member, those that it doesn't reach with
+    another, and those still outside with all, so that no link between groups is missed there.
+    For the last, large nodes are searched by the rarest shingles of their sets, one of which
+    similar sets share. Pairs whose parity bits show that their sets differ too much are dropped
+    where they arise. Links are confirmed on the full sets. A pair is missed only if it shares
+    no node; there are so many choices of tokens that the chance of this is at most MOST_MISSED.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     sketches = stored(texts.mapInArrow(_sketcher(width), "id long, n_shingles long, high long, low long, minima array<int>, parity array<long>"), "sketches")
@@ -134,54 +135,29 @@ def _lists(rows: list[np.ndarray], width: int, kind: type) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * width), pa.array(flat))
 
 
-def missed(similarity: float, tokens: float, levels: int = MOST_LEVELS) -> float:
-    """The chance that every tree parts a pair, if sets follow ``tokens`` tokens on average at each level."""
-    whole, rest = int(tokens), tokens % 1
-    chance = 0.0
-    for equal in range(MINIMA + 1):  # so many minima of the pair agree, the same ones in all trees
-        share, together = equal / MINIMA, 1.0
-        for _ in range(levels - 1):
-            parted = 1 - share * together
-            together = 1 - parted ** whole * (1 - rest + rest * parted)
-        chance += comb(MINIMA, equal) * similarity ** equal * (1 - similarity) ** (MINIMA - equal) * (1 - share * together) ** TREES
-    return chance
+def missed(similarity: float, choices: int) -> float:
+    """The chance that a pair agrees in all tokens of none of so many choices."""
+    return sum(comb(MINIMA, equal) * similarity ** equal * (1 - similarity) ** (MINIMA - equal)
+               * (1 - comb(equal, TOGETHER) / comb(MINIMA, TOGETHER)) ** choices for equal in range(MINIMA + 1))
 
 
-def tokens_followed(percent: int) -> float:
-    """The fewest tokens a level, in eighths, that keep the chance of a miss within MOST_MISSED."""
-    return next((n / 8 for n in range(8, 8 * MINIMA) if missed(percent / 100, n / 8) <= MOST_MISSED), float(MINIMA))
+def chosen_tokens(percent: int) -> list[list[int]]:
+    """The places of the tokens that name each node of a set: the fewest choices that keep the chance of a miss within MOST_MISSED."""
+    choices = next((n for n in range(1, 512) if missed(percent / 100, n) <= MOST_MISSED), 512)
+    rng, places = np.random.default_rng(percent), []
+    while len(places) < choices:  # choices from one shuffle have no token in common
+        places += rng.permutation(MINIMA)[:MINIMA // TOGETHER * TOGETHER].reshape(-1, TOGETHER).tolist()
+    return places[:choices]
 
 
 def _leaves(sets: DataFrame, percent: int, kept: Store) -> DataFrame:
-    """The final nodes of all trees as ``(node, id, pivot, second)``; sets that are alone in a node are left out."""
-    members = sets.select("id", F.posexplode(F.slice("minima", 1, TREES)).alias("tree", "token")).select(
-        F.xxhash64("tree", "token").alias("node"), "id")
-    tokens = tokens_followed(percent)
-    followed = F.lit(int(tokens)) + (F.pmod(F.shiftright("node", 8), F.lit(8)) < int(tokens % 1 * 8)).cast("int")
-    # Distinct places among the minima, chosen by the node.
-    branches = F.transform(F.sequence(F.lit(1), followed), lambda i: F.xxhash64(
-        "node", F.element_at("minima", (F.pmod(F.col("node") + 7 * i, F.lit(MINIMA)) + 1).cast("int"))))
-    done = None
-    for level in range(MOST_LEVELS):
-        size = (members.groupBy("node").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("id").alias("rank"), "id")).alias("p"),
-                                             F.min(F.struct(F.xxhash64("node", "id").alias("rank"), "id")).alias("s"))
-                .where("n > 1").select("node", "n", F.col("p.id").alias("pivot"), F.col("s.id").alias("second")))
-        grouped = kept(members.join(size, "node"), "grouped")
-        small = grouped.where(F.col("n") <= SMALL_NODE).select("node", "id", "pivot", "second")
-        done = small if done is None else done.unionByName(small)
-        large = grouped.where(F.col("n") > SMALL_NODE)
-        if large.isEmpty():
-            return done
-        pivots = sets.select(F.col("id").alias("pivot"), F.col("minima").alias("of_pivot"))
-        large = kept(large.join(sets.select("id", "minima"), "id").join(pivots, "pivot").select(
-            "node", "id", "pivot", "second", _agreement(F.col("minima"), F.col("of_pivot")).alias("agreement"),
-            branches.alias("branches")), "large")
-        alike = large.groupBy("node").agg((F.avg("agreement") >= percent / 100 - SLACK).alias("alike"))
-        large = large.join(alike, "node")
-        settled = F.col("alike") | F.lit(level == MOST_LEVELS - 1)
-        done = done.unionByName(large.where(settled).select("node", "id", "pivot", "second"))
-        members = large.where(~settled).select(F.explode("branches").alias("node"), "id")
-    return done
+    """The nodes of all sets as ``(node, id, pivot, second)``; sets that are alone in a node are left out."""
+    tokens = F.transform(F.lit(chosen_tokens(percent)), lambda places: F.xxhash64(places, F.transform(places, lambda i: F.get("minima", i))))
+    members = sets.select(F.explode(tokens).alias("node"), "id")
+    shared = kept(members.groupBy("node").agg(F.count("*").alias("n"), F.min_by("id", F.xxhash64("id")).alias("pivot"),
+                                              F.min_by("id", F.xxhash64("node", "id")).alias("second"))
+                  .where("n > 1").select("node", "pivot", "second"), "shared")
+    return members.join(shared, "node").select("node", "id", "pivot", "second")
 
 
 def _agreement(a: Column, b: Column) -> Column:
@@ -233,23 +209,21 @@ def _all_others(known: DataFrame) -> DataFrame:
 def _by_rare_shingles(known: DataFrame, sets: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """In large nodes, all that may be similar to those that are still outside the group of the pivot.
 
-    The shingles of each set are put in one order, the rarest in these nodes first. Similar
-    sets a and b share at least (|a| + |b|) * s / (1 + s) shingles for a similarity of s. So
-    the first that they share has so many from there on in both, which leaves few partners
-    in a crowd of near copies: their own changes are rare and come first.
+    The shingles of each set are put in one order, the rarest in these nodes first, as far as
+    counts by a part of their hashes tell. Similar sets a and b share at least
+    (|a| + |b|) * s / (1 + s) shingles for a similarity of s. So the first that they share has
+    so many from there on in both, which leaves few partners in a crowd of near copies: their
+    own changes are rare and come first.
     """
     known = known.join(_with_outsiders(known).where("not small"), "node", "left_semi")
     with temporary(known.sparkSession) as kept:
         members = kept(known.groupBy("id").agg(F.first("group").alias("group"), F.max(F.col("group") != F.col("of_pivot")).alias("outside"))
                        .join(sets.select("id", "bits"), "id"), "members")
-        rows = kept(texts.join(members, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_set_lister(width), "id long, shingle long"), "listed")
-        frequency = rows.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
-        ordered = rows.join(frequency, "shingle", "left").groupBy("id").agg(
-            F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "shingle"))).alias("shingles"))
-        n_first = (F.size("shingles") * (100 - percent) / 100).cast("int") + 1
-        first = kept(ordered.select("id", F.size("shingles").alias("size"), F.posexplode(F.slice("shingles", F.lit(1), n_first)).alias("at", "s"))
-                     .where("s.n > 1").select("id", "size", (F.col("size") - F.col("at")).alias("left"), F.col("s.shingle").alias("shingle"))
-                     .join(members, "id"), "rarest")
+        listed = _texts_of(texts, members)
+        counts = np.zeros(1 << COUNTED_BITS, np.int64)
+        counted = listed.mapInArrow(_counter(width), "part int, n long").groupBy("part").agg(F.sum("n").alias("n")).toArrow()
+        counts[counted.column("part").to_numpy()] = counted.column("n").to_numpy()
+        first = kept(listed.mapInArrow(_rarest(width, percent, counts), "id long, size long, left long, shingle long").join(members, "id"), "rarest")
         outside = first.where("outside").select("shingle", F.col("id").alias("other"), F.col("size").alias("of_size"),
                                                 F.col("left").alias("of_left"), F.col("group").alias("of_other"), F.col("bits").alias("of_bits"))
         enough = (100 + percent) * F.least("left", "of_left") >= percent * (F.col("size") + F.col("of_size"))
@@ -257,10 +231,25 @@ def _by_rare_shingles(known: DataFrame, sets: DataFrame, texts: DataFrame, width
         return stored(outside.join(first, "shingle").where((F.col("of_other") != F.col("group")) & similar).select("id", "other").distinct(), "rare")
 
 
+def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts whose id is in ``ids``, and few others.
+
+    A bitmap of the hashes of ``ids`` goes to where the texts lie, so that only these texts are ever shuffled.
+    """
+    bits = FILTER_BITS * max(1, ids.count())
+    place = F.pmod(F.xxhash64("id"), F.lit(bits))
+    bitmap = (ids.select(F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("at"))
+              .repartition("part").groupBy("part").agg(F.bitmap_construct_agg("at").alias("bitmap")))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bitmap", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (texts.where("id is not null").withColumn("part", F.bitmap_bucket_number(place)).join(F.broadcast(bitmap), "part")
+            .where(F.getbit(byte, (at % 8).cast("int")) == 1).select("id", "text"))
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int, kept: Store) -> DataFrame:
     """The pairs whose full sets are similar enough."""
-    needed = kept(pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct(), "needed")
-    full = kept(texts.join(needed, "id", "left_semi").mapInArrow(_set_maker(width), "id long, shingles binary"), "shingles")
+    needed = kept(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "needed")
+    full = kept(_texts_of(texts, needed).mapInArrow(_set_maker(width), "id long, shingles binary"), "shingles")
 
     def side(name: str) -> DataFrame:
         return full.select(F.col("id").alias(name), F.col("shingles").alias(f"of_{name}"))
@@ -278,11 +267,31 @@ def _set_maker(width: int):
     return make
 
 
-def _set_lister(width: int):
+def _counter(width: int):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNTED_BITS, np.int64)
+        for batch in batches:
+            for shingles in shingle_sets(batch.column("text"), width):
+                np.add.at(counts, _part(shingles), 1)
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(counts[found])], ["part", "n"])
+    return count
+
+
+def _part(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - COUNTED_BITS)).astype(np.int64)
+
+
+def _rarest(width: int, percent: int, counts: np.ndarray):
+    """Lists so many of each set's rarest shingles that similar sets share one, with the number of those from there on."""
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, shingles in zip(batch.column("id").to_pylist(), shingle_sets(batch.column("text"), width)):
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(shingles), i, np.int64)), pa.array(shingles.view(np.int64))], ["id", "shingle"])
+                size = len(shingles)
+                first = shingles[np.lexsort((shingles, counts[_part(shingles)]))][:size * (100 - percent) // 100 + 1]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
+                    np.full(len(first), i, np.int64), np.full(len(first), size, np.int64), size - np.arange(len(first)), first.view(np.int64))],
+                    ["id", "size", "left", "shingle"])
     return make
 
 
