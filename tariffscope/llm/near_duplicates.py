@@ -249,7 +249,8 @@ def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int, kept: Store) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     needed = kept(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "needed")
-    full = kept(_texts_of(texts, needed).mapInArrow(_set_maker(width), "id long, shingles binary"), "shingles")
+    exactly = _texts_of(texts, needed).join(needed, "id")  # sets are larger than their texts, so none is made in vain
+    full = kept(exactly.select("id", "text").mapInArrow(_set_maker(width), "id long, shingles binary"), "shingles")
 
     def side(name: str) -> DataFrame:
         return full.select(F.col("id").alias(name), F.col("shingles").alias(f"of_{name}"))
